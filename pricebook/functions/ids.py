@@ -68,7 +68,13 @@ def product_id_pad(raw: Column | str) -> Column:
     """
     col = _col(raw)
     padded = F.lpad(product_id_suffix(col).cast("string"), PRODUCT_ID_LENGTH, "0")
-    return F.when(F.trim(F.coalesce(col, F.lit(""))) == "", F.lit(MISSING_PRODUCT_ID)).otherwise(padded)
+    # Fast paths first: most ids are already 13 digits or short digit codes.
+    return (
+        F.when(col.rlike(r"^[0-9]{13}$"), col)
+        .when(col.rlike(r"^[0-9]{1,12}$"), F.lpad(col, PRODUCT_ID_LENGTH, "0"))
+        .when(F.trim(F.coalesce(col, F.lit(""))) == "", F.lit(MISSING_PRODUCT_ID))
+        .otherwise(padded)
+    )
 
 
 def product_id_trim(stored: Column | str) -> Column:

@@ -23,9 +23,27 @@ def _keyed(df: DataFrame) -> Column:
     return F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
 
 
+def usable() -> Column:
+    """True for rows usable for a current price: key, price and date present."""
+    return (
+        F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
+        & F.col("price").isNotNull() & F.col("snapshot_date").isNotNull()
+    )
+
+
 def priced(df: DataFrame) -> DataFrame:
-    """Rows usable for a current price: key, price and date all present."""
-    return df.where(_keyed(df) & F.col("price").isNotNull() & F.col("snapshot_date").isNotNull())
+    """Rows usable for a current price."""
+    return df.where(usable())
+
+
+def _best_usable(*fields: str) -> Column:
+    """Aggregate: maximum of ``struct(fields)`` over usable rows.
+
+    Testing usability inside the aggregate, instead of filtering first, keeps
+    the cleaning expressions from being copied into a filter below them; keys
+    without a usable row come out null and are dropped afterwards.
+    """
+    return F.max(F.when(usable(), F.struct(*fields)))
 
 
 def latest_price(observations: DataFrame) -> DataFrame:
@@ -35,19 +53,14 @@ def latest_price(observations: DataFrame) -> DataFrame:
     A later null price neither erases nor re-dates a price; keys missing from
     later snapshots keep their older price.
     """
-    best = priced(observations).groupBy(*KEY).agg(
-        F.max(F.struct("snapshot_date", "price")).alias("best")
-    )
-    return best.select(*KEY, F.col("best.price").alias("price"), F.col("best.snapshot_date").alias("snapshot_date"))
+    best = observations.groupBy(*KEY).agg(_best_usable("snapshot_date", "price").alias("best"))
+    return best.where(F.col("best").isNotNull()).select(*KEY, F.col("best.price").alias("price"), F.col("best.snapshot_date").alias("snapshot_date"))
 
 
 def _price_and_last_seen(observations: DataFrame) -> DataFrame:
-    priced_struct = F.when(F.col("price").isNotNull(), F.struct("snapshot_date", "price"))
-    return (
-        observations.where(_keyed(observations) & F.col("snapshot_date").isNotNull())
-        .groupBy(*KEY)
-        .agg(F.max(priced_struct).alias("best"), F.max("snapshot_date").alias("last_seen"))
-    )
+    seen = F.max(F.when(_keyed(observations), F.col("snapshot_date")))
+    agg = observations.groupBy(*KEY).agg(_best_usable("snapshot_date", "price").alias("best"), seen.alias("last_seen"))
+    return agg.where(F.col("last_seen").isNotNull())
 
 
 def latest_price_last_seen(observations: DataFrame) -> DataFrame:
@@ -101,8 +114,10 @@ def align_to_keys(spine: DataFrame, observations: DataFrame, day) -> DataFrame:
 
 
 def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return priced(stored.select(*PRICE_COLUMNS, F.lit(STORED).alias("side"))).unionByName(
-        priced(incoming.select(*PRICE_COLUMNS, F.lit(INCOMING).alias("side")))
+    """Both sides stacked with their side marker; unusable rows are left in
+    and ignored by the aggregates."""
+    return stored.select(*PRICE_COLUMNS, F.lit(STORED).alias("side")).unionByName(
+        incoming.select(*PRICE_COLUMNS, F.lit(INCOMING).alias("side"))
     )
 
 
@@ -116,9 +131,9 @@ def incremental_upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Applying the same batch twice gives the same table.
     """
     best = _candidates(stored, incoming).groupBy(*KEY).agg(
-        F.max(F.struct("snapshot_date", "side", "price")).alias("best")
+        _best_usable("snapshot_date", "side", "price").alias("best")
     )
-    return best.select(*KEY, F.col("best.price").alias("price"), F.col("best.snapshot_date").alias("snapshot_date"))
+    return best.where(F.col("best").isNotNull()).select(*KEY, F.col("best.price").alias("price"), F.col("best.snapshot_date").alias("snapshot_date"))
 
 
 def upsert_change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -128,11 +143,11 @@ def upsert_change_log(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     price).  'inserted' when there was none, 'updated' when the winning
     candidate came from the incoming side, else 'unchanged'.
     """
-    old_struct = F.when(F.col("side") == STORED, F.struct("snapshot_date", "price"))
+    old_struct = F.when(usable() & (F.col("side") == STORED), F.struct("snapshot_date", "price"))
     agg = _candidates(stored, incoming).groupBy(*KEY).agg(
-        F.max(F.struct("snapshot_date", "side", "price")).alias("best"),
+        _best_usable("snapshot_date", "side", "price").alias("best"),
         F.max(old_struct).alias("old"),
-    )
+    ).where(F.col("best").isNotNull())
     action = (
         F.when(F.col("old").isNull(), F.lit("inserted"))
         .when(F.col("best.side") == INCOMING, F.lit("updated"))
@@ -154,9 +169,9 @@ UPSERT_OUTCOMES = ("incoming_only", "stored_only", "stored_newer", "incoming_new
 def upsert_outcome_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Number of keys per merge outcome; all five outcomes are listed."""
     per_key = _candidates(stored, incoming).groupBy(*KEY).agg(
-        F.max(F.when(F.col("side") == STORED, F.col("snapshot_date"))).alias("stored_date"),
-        F.max(F.when(F.col("side") == INCOMING, F.col("snapshot_date"))).alias("incoming_date"),
-    )
+        F.max(F.when(usable() & (F.col("side") == STORED), F.col("snapshot_date"))).alias("stored_date"),
+        F.max(F.when(usable() & (F.col("side") == INCOMING), F.col("snapshot_date"))).alias("incoming_date"),
+    ).where(F.col("stored_date").isNotNull() | F.col("incoming_date").isNotNull())
     outcome = (
         F.when(F.col("stored_date").isNull(), F.lit("incoming_only"))
         .when(F.col("incoming_date").isNull(), F.lit("stored_only"))

@@ -133,6 +133,20 @@ def attach_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return joined.drop("_sheet", "source").withColumnRenamed("landed_at", "source_landed_at")
 
 
+def spread_for_cleaning(rows: DataFrame) -> DataFrame:
+    """Give the cleaning expressions at least one partition per core.
+
+    A large input spans many files and row groups and is left as scanned.
+    A scan with fewer partitions than the default parallelism (one big row
+    group) is hash-partitioned on the raw cells, which is deterministic under
+    task retries and spreads a hot store or file over all partitions.
+    """
+    target = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= target:
+        return rows
+    return rows.repartition(target, "producto_id", "sucursal_id", "precio")
+
+
 def clean_rows(rows: DataFrame) -> DataFrame:
     """Project dated raw rows onto the observation columns."""
     return rows.select(
@@ -164,7 +178,7 @@ def ingest(rows: DataFrame, files: DataFrame, folder: str = FULL_LOAD_FOLDER,
     sources = price_sources(files, folder)
     kept = kept_sources(sources, same_date)
     prefix = normalise_folder(folder)
-    folder_rows = rows.where(F.col("source_path").startswith(prefix))
+    folder_rows = spread_for_cleaning(rows.where(F.col("source_path").startswith(prefix)))
     observations = clean_rows(attach_sources(folder_rows, kept))
     status = _source_status(sources, kept)
     return Ingested(observations=observations, sources=status)

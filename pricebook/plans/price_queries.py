@@ -57,3 +57,28 @@ def date_mode_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store and product pair of the full-load folder, priced or not."""
     return consolidate.distinct_keys(observations(spark, data_dir))
+
+
+def bonus_store_query(spark: SparkSession, data_dir: str, store_id: str = analytics.SECOND_STORE) -> DataFrame:
+    """The second store the project presents: its current prices, most
+    expensive first, beside each product's brand, name and presentation."""
+    from pyspark.sql import functions as F
+
+    from pricebook import tables
+    from pricebook.functions import product_id_pad
+    from pricebook.operators.ordering import with_position
+
+    store = analytics.filter_by_store(current_prices(spark, data_dir), store_id)
+    catalogue = (
+        tables.product_master(spark, data_dir)
+        .select(product_id_pad(F.col("id")).alias("product_id"),
+                F.struct("marca", "nombre", "presentacion").alias("item"))
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id").agg(F.min("item").alias("item"))
+    )
+    described = store.join(catalogue, "product_id", "left").select(
+        "store_id", "product_id", "price", "snapshot_date",
+        F.col("item.marca").alias("marca"), F.col("item.nombre").alias("nombre"),
+        F.col("item.presentacion").alias("presentacion"),
+    )
+    return with_position(described, [F.col("price").desc(), F.col("product_id")], name="price_rank")
