@@ -11,6 +11,46 @@ from pricebook.operators.dimensions import rename_key as rename
 from pricebook.operators.ingest import FULL_LOAD_FOLDER
 from pricebook.plans.inputs import current_prices
 from pricebook.sources import manifest
+from pricebook.plans.sql_common import sql_exact_mean, sql_latest, sql_observations, sql_product_pad, sql_suffix
+
+# Statements of the same results in DuckDB SQL, over views named like the tables.
+_STORE_COLUMNS = "comercio, bandera, cadena, razon_social, provincia, localidad, direccion, latitud, longitud, nombre, formato"
+LOAD_STORE_DIMENSION_SQL = f"SELECT DISTINCT id AS store_id, {_STORE_COLUMNS} FROM store_master"
+LOAD_PRODUCT_DIMENSION_SQL = (
+    "SELECT DISTINCT id AS product_id, marca, nombre, presentacion, categoria1, categoria2 FROM product_master")
+RENAME_KEY_SQL = f"SELECT id AS store_id, {_STORE_COLUMNS} FROM store_master"
+SCAN_PRODUCT_PARQUET_SQL = "SELECT * FROM product_master"
+DIMENSION_KEY_CONFLICTS_SQL = f"""
+SELECT 'store' AS dimension, store_id AS id, count(*) AS n_variants FROM ({LOAD_STORE_DIMENSION_SQL})
+GROUP BY store_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'product', product_id, count(*) FROM ({LOAD_PRODUCT_DIMENSION_SQL}) GROUP BY product_id HAVING count(*) >= 2
+"""
+ORPHAN_PRICE_KEYS_SQL = f"""
+SELECT * FROM (
+  SELECT p.store_id, p.product_id,
+         p.store_id NOT IN (SELECT id FROM store_master) AS missing_store,
+         p.product_id NOT IN (SELECT {sql_product_pad('id')} FROM product_master
+                              WHERE {sql_product_pad('id')} IS NOT NULL) AS missing_product
+  FROM ({sql_latest(sql_observations())}) p)
+WHERE missing_store OR missing_product
+"""
+STORE_PRICE_REPORT_SQL = f"""
+SELECT s.store_id, n_products, avg_price, min_price, max_price, d.store_id IS NOT NULL AS in_dimension,
+       d.cadena, d.localidad, d.provincia
+FROM (SELECT store_id, count(*) AS n_products, {sql_exact_mean('price')} AS avg_price,
+             min(price) AS min_price, max(price) AS max_price
+      FROM ({sql_latest(sql_observations())}) GROUP BY store_id) s
+LEFT JOIN (SELECT store_id, arg_min(cadena, (cadena, localidad, provincia)) AS cadena,
+                  arg_min(localidad, (cadena, localidad, provincia)) AS localidad,
+                  arg_min(provincia, (cadena, localidad, provincia)) AS provincia
+           FROM ({LOAD_STORE_DIMENSION_SQL}) GROUP BY store_id) d USING (store_id)
+"""
+FILE_MANIFEST_SQL = """
+SELECT path, length, modified, CAST(row_number() OVER (ORDER BY path) AS INTEGER) AS position
+FROM drop_files WHERE starts_with(path, 'setup/precios/') AND strpos(substr(path, 15), '/') = 0
+"""
+
 
 
 def load_store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,82 @@ from pricebook.operators.ingest import (
 )
 from pricebook.operators.ordering import with_position
 from pricebook.plans.inputs import current_prices, ingested, observations
+from pricebook.plans.sql_common import sql_file_date, sql_latest, sql_observations, sql_sheet_date, sql_sources
+
+# Statements of the same results in DuckDB SQL, over views named like the tables.
+INGEST_SNAPSHOTS_SQL = sql_observations()
+PROJECT_COLUMNS_SQL = f"SELECT store_id, product_id, price, snapshot_date FROM ({INGEST_SNAPSHOTS_SQL})"
+DROP_NULL_ROWS_SQL = f"""
+SELECT store_id, product_id, price, snapshot_date FROM ({INGEST_SNAPSHOTS_SQL})
+WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND price IS NOT NULL
+"""
+NULL_COUNTS_SQL = f"""
+WITH o AS ({INGEST_SNAPSHOTS_SQL})
+SELECT 'store_id' AS column_name, count(*) FILTER (WHERE store_id IS NULL) AS n_null, count(*) AS n_rows FROM o
+UNION ALL SELECT 'product_id', count(*) FILTER (WHERE product_id IS NULL), count(*) FROM o
+UNION ALL SELECT 'price', count(*) FILTER (WHERE price IS NULL), count(*) FROM o
+UNION ALL SELECT 'snapshot_date', count(*) FILTER (WHERE snapshot_date IS NULL), count(*) FROM o
+"""
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM snapshot_rows"
+SNAPSHOT_COVERAGE_SQL = f"""
+SELECT snapshot_date, count(DISTINCT (source, coalesce(sheet_index, -1))) AS n_sources, count(*) AS n_rows,
+       count(DISTINCT store_id) AS n_stores, count(DISTINCT product_id) AS n_products,
+       count(*) FILTER (WHERE price IS NULL) AS n_null_price
+FROM ({sql_observations(same_date="union")}) GROUP BY snapshot_date
+"""
+SAME_DATE_PRICE_CONFLICTS_SQL = f"""
+SELECT store_id, product_id, snapshot_date, count(*) AS n_rows, count(DISTINCT price) AS n_prices,
+       min(price) AS min_price, max(price) AS max_price
+FROM ({sql_observations(same_date="union")})
+WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND price IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT price) >= 2
+"""
+LAST_SOURCE_PER_DATE_SQL = f"""
+SELECT snapshot_date, count(*) AS n_sources, arg_max(source, (source, sheet_index)) AS kept_source,
+       arg_max(sheet_index, (source, sheet_index)) AS kept_sheet_index
+FROM ({sql_sources("setup/precios/")}) WHERE snapshot_date IS NOT NULL GROUP BY snapshot_date
+"""
+SNAPSHOT_DATES_SQL = f"""
+SELECT snapshot_date, CAST(row_number() OVER (ORDER BY snapshot_date) AS INTEGER) AS position
+FROM (SELECT DISTINCT snapshot_date FROM ({sql_sources("setup/precios/")}) WHERE snapshot_date IS NOT NULL)
+"""
+PRICE_HISTORY_SQL = f"""
+SELECT store_id, product_id, snapshot_date, max(price) AS price, count(*) AS n_rows
+FROM ({sql_observations(same_date="union")})
+WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND price IS NOT NULL
+GROUP BY ALL
+"""
+PRICE_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT store_id, product_id, snapshot_date, price,
+         lag(snapshot_date) OVER w AS prev_date, lag(price) OVER w AS prev_price,
+         CASE WHEN lag(price) OVER w <> 0 THEN 100.0 * (price - lag(price) OVER w) / lag(price) OVER w END AS change_pct
+  FROM ({PRICE_HISTORY_SQL})
+  WINDOW w AS (PARTITION BY store_id, product_id ORDER BY snapshot_date))
+WHERE prev_date IS NOT NULL AND price <> prev_price
+"""
+PRODUCT_PRICE_DISPERSION_SQL = f"""
+SELECT product_id, count(*) AS n_stores, min(price) AS min_price, max(price) AS max_price,
+       avg(price) AS avg_price, stddev_samp(price) AS stddev_price
+FROM ({sql_latest(sql_observations())}) GROUP BY product_id
+"""
+STALE_PRICES_SQL = f"""
+WITH p AS ({sql_latest(sql_observations())})
+SELECT store_id, product_id, price, snapshot_date,
+       CAST(date_diff('day', snapshot_date, (SELECT max(snapshot_date) FROM p)) AS INTEGER) AS age_days
+FROM p WHERE date_diff('day', snapshot_date, (SELECT max(snapshot_date) FROM p)) > 56
+"""
+SORT_BY_KEY_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY store_id, product_id) AS position FROM ({sql_latest(sql_observations())})
+"""
+CAPPED_EXTRACT_SQL = f"SELECT * FROM ({SORT_BY_KEY_SQL}) WHERE position <= 1008576"
+STAMP_SNAPSHOT_DATE_SQL = f"""
+SELECT source_path, sheet_index, sucursal_id, producto_id, precio, snapshot_date FROM (
+  SELECT *, CASE WHEN sheet_name IS NOT NULL THEN {sql_sheet_date("sheet_name")}
+                 ELSE {sql_file_date("source_path")} END AS snapshot_date FROM snapshot_rows)
+WHERE snapshot_date IS NOT NULL
+"""
+
 
 
 def ingest_snapshots(spark: SparkSession, data_dir: str, folder: str = FULL_LOAD_FOLDER,

@@ -7,6 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebook.operators import analytics, consolidate
 from pricebook.operators.ingest import FULL_LOAD_FOLDER
 from pricebook.plans.inputs import current_prices, observations
+from pricebook.plans.sql_common import sql_exact_mean, sql_latest, sql_observations
+
+# Statements of the same results in DuckDB SQL, over views named like the tables.
+LATEST_PRICE_SQL = sql_latest(sql_observations())
+AVG_PRICE_FOR_STORE_SQL = f"""
+SELECT '9-1-688' AS store_id, count(*) AS n_products, {sql_exact_mean('price')} AS avg_price
+FROM ({LATEST_PRICE_SQL}) WHERE store_id = '9-1-688'
+"""
+AVG_PRICE_PER_STORE_SQL = f"""
+SELECT store_id, count(*) AS n_products, {sql_exact_mean('price')} AS avg_price
+FROM ({LATEST_PRICE_SQL}) GROUP BY store_id
+"""
+FILTER_BY_STORE_SQL = f"SELECT * FROM ({LATEST_PRICE_SQL}) WHERE store_id = '9-3-5218'"
+LATEST_PRICE_UNION_SAME_DATE_SQL = sql_latest(sql_observations(same_date="union"))
+LATEST_PRICE_AS_OF_SQL = sql_latest(
+    f"SELECT * FROM ({sql_observations()}) WHERE snapshot_date <= DATE '2020-12-31'")
+_PRICE_AND_SEEN_SQL = f"""
+SELECT store_id, product_id,
+       max_by(price, (snapshot_date, price)) FILTER (WHERE price IS NOT NULL) AS price,
+       max(snapshot_date) FILTER (WHERE price IS NOT NULL) AS priced_date,
+       max(snapshot_date) AS last_seen_date
+FROM ({sql_observations()})
+WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND snapshot_date IS NOT NULL
+GROUP BY store_id, product_id
+"""
+LATEST_PRICE_LAST_SEEN_SQL = f"""
+SELECT store_id, product_id, price, last_seen_date AS snapshot_date
+FROM ({_PRICE_AND_SEEN_SQL}) WHERE price IS NOT NULL
+"""
+OVERLAY_NON_NULL_SQL = f"""
+SELECT store_id, product_id, price, last_seen_date AS snapshot_date FROM ({_PRICE_AND_SEEN_SQL})
+"""
+DATE_MODE_DIFFERENCES_SQL = f"""
+SELECT store_id, product_id, price, priced_date, last_seen_date
+FROM ({_PRICE_AND_SEEN_SQL}) WHERE price IS NOT NULL AND priced_date <> last_seen_date
+"""
+DISTINCT_KEYS_SQL = f"""
+SELECT DISTINCT store_id, product_id FROM ({sql_observations()})
+WHERE store_id IS NOT NULL AND product_id IS NOT NULL
+"""
+
 
 
 def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
