@@ -159,6 +159,17 @@ def read_workbook(path: str, content: bytes) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[f.name for f in SHEET_ROW_SCHEMA.fields])
 
 
+def read_sheets(content: bytes) -> list[tuple[str, list[str], list[list[str | None]]]]:
+    """Every sheet of a workbook as (name, header, rows of cell text)."""
+    book = _Book(content)
+    out = []
+    for name, part in book.sheets:
+        rows = book.rows(part)
+        header = [h[0] for h in next(rows, [])]
+        out.append((name, header, [[c[0] for c in r] for r in rows]))
+    return out
+
+
 def sheet_names(content: bytes) -> list[str]:
     """Sheet names of a workbook, in workbook order."""
     return [name for name, _ in _Book(content).sheets]
