@@ -1,4 +1,4 @@
-"""Read the input tables of a price survey from one data folder.
+"""Read the input tables of the retail price data from one data folder.
 
 A data folder holds one Parquet file or folder per table:
 
