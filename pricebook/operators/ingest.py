@@ -147,10 +147,18 @@ def spread_for_cleaning(rows: DataFrame) -> DataFrame:
     return rows.repartition(target, "producto_id", "sucursal_id", "precio")
 
 
-def clean_rows(rows: DataFrame) -> DataFrame:
-    """Project dated raw rows onto the observation columns."""
+def clean_rows(rows: DataFrame, missing_store: str | None = None) -> DataFrame:
+    """Project dated raw rows onto the observation columns.
+
+    A missing store id stays null and is left out of consolidation; with
+    ``missing_store`` given (the legacy text ``"nan"``), it becomes that text
+    and is kept as a store of its own.
+    """
+    store = repair_store_id(F.col("sucursal_id"), F.col("store_is_date"))
+    if missing_store is not None:
+        store = F.coalesce(store, F.lit(missing_store))
     return rows.select(
-        repair_store_id(F.col("sucursal_id"), F.col("store_is_date")).alias("store_id"),
+        store.alias("store_id"),
         product_id_pad(F.col("producto_id")).alias("product_id"),
         coerce_price(F.col("precio")).alias("price"),
         F.col("snapshot_date"),
@@ -173,13 +181,13 @@ class Ingested:
 
 
 def ingest(rows: DataFrame, files: DataFrame, folder: str = FULL_LOAD_FOLDER,
-           same_date: str = "replace") -> Ingested:
+           same_date: str = "replace", missing_store: str | None = None) -> Ingested:
     """Cleaned, dated observations of one drop folder, with its source report."""
     sources = price_sources(files, folder)
     kept = kept_sources(sources, same_date)
     prefix = normalise_folder(folder)
     folder_rows = spread_for_cleaning(rows.where(F.col("source_path").startswith(prefix)))
-    observations = clean_rows(attach_sources(folder_rows, kept))
+    observations = clean_rows(attach_sources(folder_rows, kept), missing_store)
     status = _source_status(sources, kept)
     return Ingested(observations=observations, sources=status)
 

@@ -105,3 +105,14 @@ def test_capped_extract(spark):
     prices = spark.createDataFrame([("10-1-1", "1", 1.0, D13), ("9-1-688", "1", 2.0, D13), ("9-1-688", "2", 3.0, D13)], OBS)
     got = [(r["store_id"], r["position"]) for r in analytics.capped_extract(prices, 2).orderBy("position").collect()]
     assert got == [("10-1-1", 1), ("9-1-688", 2)]
+
+
+def test_missing_store_option(spark):
+    from pricebook.operators.ingest import clean_rows
+
+    raw = spark.createDataFrame(
+        [(None, False, "2288", "1.5", dt.date(2020, 4, 6), "f.csv", None)],
+        "sucursal_id string, store_is_date boolean, producto_id string, precio string, "
+        "snapshot_date date, source_path string, sheet_index int")
+    assert clean_rows(raw).first()["store_id"] is None
+    assert clean_rows(raw, missing_store="nan").first()["store_id"] == "nan"
