@@ -11,7 +11,14 @@ from pricebook.operators.dimensions import rename_key as rename
 from pricebook.operators.ingest import FULL_LOAD_FOLDER
 from pricebook.plans.inputs import current_prices
 from pricebook.sources import manifest
-from pricebook.plans.sql_common import sql_exact_mean, sql_latest, sql_observations, sql_product_pad, sql_suffix
+from pricebook.plans.sql_common import (
+    sql_exact_mean,
+    sql_latest,
+    sql_observations,
+    sql_product_pad,
+    sql_sources,
+    sql_suffix,
+)
 
 # Statements of the same results in DuckDB SQL, over views named like the tables.
 _STORE_COLUMNS = "comercio, bandera, cadena, razon_social, provincia, localidad, direccion, latitud, longitud, nombre, formato"
@@ -46,6 +53,16 @@ LEFT JOIN (SELECT store_id, arg_min(cadena, (cadena, localidad, provincia)) AS c
                   arg_min(provincia, (cadena, localidad, provincia)) AS provincia
            FROM ({LOAD_STORE_DIMENSION_SQL}) GROUP BY store_id) d USING (store_id)
 """
+ROUTE_BY_FORMAT_SQL = f"""
+WITH listed AS (
+  SELECT path, CASE WHEN {sql_suffix('path')} IN ('csv', 'txt') THEN 'text' WHEN {sql_suffix('path')} = 'json' THEN 'json'
+                    WHEN {sql_suffix('path')} IN ('xlsx', 'xlsm') THEN 'workbook' END AS format
+  FROM drop_files WHERE starts_with(path, 'setup/precios/') AND strpos(substr(path, 15), '/') = 0),
+dated AS (SELECT DISTINCT source FROM ({sql_sources("setup/precios/")}) WHERE snapshot_date IS NOT NULL)
+SELECT path, format, CASE WHEN format IS NULL THEN 'unknown_suffix'
+                          WHEN path NOT IN (SELECT source FROM dated) THEN 'undated' END AS skip_reason
+FROM listed
+"""
 FILE_MANIFEST_SQL = """
 SELECT path, length, modified, CAST(row_number() OVER (ORDER BY path) AS INTEGER) AS position
 FROM drop_files WHERE starts_with(path, 'setup/precios/') AND strpos(substr(path, 15), '/') = 0

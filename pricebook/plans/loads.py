@@ -20,6 +20,30 @@ from pricebook.plans.inputs import ingested, stored_side
 from pricebook.session import checkpoint_dir, run_folder
 from pricebook.sinks import exports
 from pricebook.sinks.tables import VersionedTable, create_table as create_catalog_table, write_by_date
+from pricebook.plans.sql_common import sql_latest, sql_observations, sql_stored
+
+# Statements of the returned tables in DuckDB SQL, over views named like the tables.
+FULL_LOAD_SQL = sql_latest(sql_observations())
+INCREMENTAL_LOAD_SQL = f"""
+SELECT store_id, product_id, arg_max(price, (snapshot_date, side, price)) AS price, max(snapshot_date) AS snapshot_date
+FROM (SELECT store_id, product_id, price, snapshot_date, 0 AS side FROM ({sql_stored()})
+      UNION ALL
+      SELECT store_id, product_id, price, snapshot_date, 1 AS side FROM ({sql_observations("carga/entrada/")}))
+WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND price IS NOT NULL AND snapshot_date IS NOT NULL
+GROUP BY store_id, product_id
+"""
+REPLACE_TABLE_SQL = INCREMENTAL_LOAD_SQL
+WRITE_OBSERVATIONS_TABLE_SQL = sql_observations()
+EXPORT_SNAPSHOTS_CSV_SQL = f"""
+SELECT snapshot_date, 'Precios_Semana_' || strftime(snapshot_date, '%Y-%m-%d') || '.csv' AS file_name,
+       count(*) AS n_rows
+FROM ({sql_observations()}) GROUP BY snapshot_date
+"""
+CREATE_TABLE_SQL = """
+SELECT DISTINCT id AS store_id, comercio, bandera, cadena, razon_social, provincia, localidad, direccion,
+       latitud, longitud, nombre, formato
+FROM store_master
+"""
 
 
 class EmptyFolderError(RuntimeError):

@@ -16,7 +16,18 @@ from pricebook.operators.ingest import (
 )
 from pricebook.operators.ordering import with_position
 from pricebook.plans.inputs import current_prices, ingested, observations
-from pricebook.plans.sql_common import sql_file_date, sql_latest, sql_observations, sql_sheet_date, sql_sources
+from pricebook.plans.sql_common import (
+    sql_file_date,
+    sql_kept,
+    sql_latest,
+    sql_observations,
+    sql_price,
+    sql_product_pad,
+    sql_sheet_date,
+    sql_sources,
+    sql_store,
+    sql_suffix,
+)
 
 # Statements of the same results in DuckDB SQL, over views named like the tables.
 INGEST_SNAPSHOTS_SQL = sql_observations()
@@ -85,6 +96,49 @@ SORT_BY_KEY_SQL = f"""
 SELECT *, row_number() OVER (ORDER BY store_id, product_id) AS position FROM ({sql_latest(sql_observations())})
 """
 CAPPED_EXTRACT_SQL = f"SELECT * FROM ({SORT_BY_KEY_SQL}) WHERE position <= 1008576"
+NULL_PROFILE_BY_SOURCE_SQL = f"""
+SELECT r.source_path AS source, r.sheet_index, count(*) AS n_rows,
+       count(*) FILTER (WHERE {sql_store('r.sucursal_id', 'r.store_is_date')} IS NULL) AS n_null_store,
+       count(*) FILTER (WHERE {sql_product_pad('r.producto_id')} IS NULL) AS n_bad_product,
+       count(*) FILTER (WHERE {sql_price('r.precio')} IS NULL) AS n_null_price
+FROM snapshot_rows r
+JOIN ({sql_sources("setup/precios/")}) s ON r.source_path = s.source AND r.sheet_index IS NOT DISTINCT FROM s.sheet_index
+GROUP BY r.source_path, r.sheet_index
+"""
+QUARANTINE_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT r.source_path AS source, r.sheet_index, r.sucursal_id, r.producto_id, r.precio,
+         list_filter([CASE WHEN {sql_store('r.sucursal_id', 'r.store_is_date')} IS NULL THEN 'missing_store' END,
+                      CASE WHEN {sql_product_pad('r.producto_id')} IS NULL THEN 'bad_product' END,
+                      CASE WHEN trim(coalesce(r.precio, '')) <> '' AND {sql_price('r.precio')} IS NULL
+                           THEN 'bad_price' END], lambda x: x IS NOT NULL) AS reasons
+  FROM snapshot_rows r
+  JOIN ({sql_kept("setup/precios/")}) k ON r.source_path = k.source AND r.sheet_index IS NOT DISTINCT FROM k.sheet_index)
+WHERE len(reasons) > 0
+"""
+LATE_FILE_REPORT_SQL = f"""
+WITH s AS (SELECT * FROM ({sql_sources("carga/entrada/")}) WHERE snapshot_date IS NOT NULL),
+b AS (SELECT s.*, (SELECT max(e.snapshot_date) FROM s e WHERE e.landed_at < s.landed_at) AS newest_before FROM s)
+SELECT source, sheet_index, snapshot_date, landed_at, newest_before FROM b WHERE newest_before > snapshot_date
+"""
+ALIGN_TO_KEYS_SQL = f"""
+WITH o AS ({sql_observations()}),
+d AS (SELECT min(snapshot_date) AS day FROM ({sql_kept("setup/precios/")})),
+spine AS (SELECT DISTINCT store_id, product_id FROM o WHERE store_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT spine.store_id, spine.product_id, x.price, x.snapshot_date
+FROM spine LEFT JOIN (SELECT * FROM o WHERE snapshot_date = (SELECT day FROM d)) x
+  ON spine.store_id = x.store_id AND spine.product_id = x.product_id
+"""
+SKIPPED_SOURCES_SQL = f"""
+WITH s AS ({sql_sources("setup/precios/")}),
+k AS ({sql_kept("setup/precios/")})
+SELECT s.source, s.sheet_index, s.sheet_name,
+       CASE WHEN s.sheet_index IS NULL THEN (CASE WHEN {sql_suffix('s.source')} = 'json' THEN 'json' ELSE 'text' END)
+            ELSE 'workbook' END AS format,
+       s.snapshot_date, s.landed_at,
+       CASE WHEN s.snapshot_date IS NULL THEN 'undated' ELSE 'replaced' END AS status
+FROM s WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.source = s.source AND k.sheet_index IS NOT DISTINCT FROM s.sheet_index)
+"""
 STAMP_SNAPSHOT_DATE_SQL = f"""
 SELECT source_path, sheet_index, sucursal_id, producto_id, precio, snapshot_date FROM (
   SELECT *, CASE WHEN sheet_name IS NOT NULL THEN {sql_sheet_date("sheet_name")}

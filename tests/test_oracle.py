@@ -7,6 +7,7 @@ import pytest
 from pricebook.plans import (
     cleaning_queries,
     dimension_queries,
+    loads,
     merge_queries,
     observation_queries,
     price_queries,
@@ -68,6 +69,19 @@ CASES = {
                                 dimension_queries.DIMENSION_KEY_CONFLICTS_SQL),
     "orphan_price_keys": (dimension_queries.orphan_price_keys, dimension_queries.ORPHAN_PRICE_KEYS_SQL),
     "file_manifest": (dimension_queries.file_manifest, dimension_queries.FILE_MANIFEST_SQL),
+    "route_by_format": (dimension_queries.route_by_format, dimension_queries.ROUTE_BY_FORMAT_SQL),
+    "null_profile_by_source": (observation_queries.null_profile_by_source,
+                               observation_queries.NULL_PROFILE_BY_SOURCE_SQL),
+    "quarantine_rows": (loads.quarantine_table, observation_queries.QUARANTINE_ROWS_SQL),
+    "late_file_report": (observation_queries.late_file_report, observation_queries.LATE_FILE_REPORT_SQL),
+    "align_to_keys": (observation_queries.align_to_keys, observation_queries.ALIGN_TO_KEYS_SQL),
+    "skipped_sources": (observation_queries.skipped_sources, observation_queries.SKIPPED_SOURCES_SQL),
+    "full_load": (loads.full_load_job, loads.FULL_LOAD_SQL),
+    "incremental_load": (loads.incremental_load_job, loads.INCREMENTAL_LOAD_SQL),
+    "replace_table": (loads.replace_table, loads.REPLACE_TABLE_SQL),
+    "write_observations_table": (loads.write_observations_table, loads.WRITE_OBSERVATIONS_TABLE_SQL),
+    "export_snapshots_csv": (loads.export_snapshots_csv, loads.EXPORT_SNAPSHOTS_CSV_SQL),
+    "create_table": (loads.create_table, loads.CREATE_TABLE_SQL),
 }
 
 
