@@ -30,7 +30,7 @@ from pricebook.functions import (
     product_id_pad,
     repair_store_id,
 )
-from pricebook.operators.joins import broadcast_if_bounded
+from pricebook.operators.joins import small_side
 
 FULL_LOAD_FOLDER = "setup/precios/"
 INCREMENTAL_FOLDER = "carga/entrada/"
@@ -117,10 +117,10 @@ def kept_sources(sources: DataFrame, same_date: str = "replace") -> DataFrame:
 def attach_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Inner-join raw rows to a source list on path and sheet position.
 
-    The source list is metadata-sized, so it is broadcast after a row-count
-    check; the raw rows are never shuffled for this join.
+    The source list is metadata-sized: it is materialised, counted and then
+    broadcast, so the raw rows are never shuffled for this join.
     """
-    side = broadcast_if_bounded(
+    side = small_side(
         sources.select(
             F.col("source"), F.col("sheet_index").alias("_sheet"), "snapshot_date", "landed_at"
         )

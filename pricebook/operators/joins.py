@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import uuid
+
+from pricebook.session import checkpoint_dir
+
 # Largest side, in rows, that is shipped whole to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -19,3 +23,18 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a metadata-sized join side, then broadcast it if bounded.
+
+    The side is written once as a small Parquet table in the session's
+    shared checkpoint folder and read back.  Besides making the size check a
+    cheap count of stored rows, this cuts its lineage: the optimizer can no
+    longer copy the side's derived predicates (file-name parsing, for
+    instance) through the join keys onto every row of the large side.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/side-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return broadcast_if_bounded(spark.read.parquet(path), max_rows)
