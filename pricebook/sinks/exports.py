@@ -74,11 +74,9 @@ def export_workbooks(extract: DataFrame, out_dir: str, shard_rows: int = SHARD_R
         first = int(pdf["position"].iloc[0])
         shard = (first - 1) // shard_rows
         final = os.path.join(out_dir, f"precios-{shard:06d}.xlsx")
-        rows = [
-            (r.store_id, r.product_id, None if pd.isna(r.price) else float(r.price),
-             None if pd.isna(r.snapshot_date) else r.snapshot_date)
-            for r in pdf.itertuples(index=False)
-        ]
+        prices = [None if pd.isna(p) else float(p) for p in pdf["price"].tolist()]
+        dates = [None if pd.isna(d) else d for d in pdf["snapshot_date"].tolist()]
+        rows = list(zip(pdf["store_id"].tolist(), pdf["product_id"].tolist(), prices, dates))
         tmp = os.path.join(out_dir, f".tmp-{shard:06d}-{uuid.uuid4().hex}.xlsx")
         with open(tmp, "wb") as fh:
             fh.write(workbook_bytes([("precios", header, rows)]))

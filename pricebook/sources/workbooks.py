@@ -220,15 +220,21 @@ def scan_workbook_sheets(spark: SparkSession, paths: list[str], root: str | None
 def _cell(ref: str, value, date_style: int) -> str:
     if value is None:
         return ""
-    if isinstance(value, bool):
+    kind = type(value)
+    if kind is str:
+        return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+    if kind is float:
+        return f'<c r="{ref}"><v>{value!r}</v></c>'
+    if kind is int:
+        return f'<c r="{ref}"><v>{value}</v></c>'
+    if kind is bool:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, dt.datetime):
         value = value.date()
     if isinstance(value, dt.date):
-        serial = (value - _EPOCH_1900).days
-        return f'<c r="{ref}" s="{date_style}"><v>{serial}</v></c>'
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        return f'<c r="{ref}"><v>{repr(value) if isinstance(value, float) else value}</v></c>'
+        return f'<c r="{ref}" s="{date_style}"><v>{(value - _EPOCH_1900).days}</v></c>'
+    if isinstance(value, (int, float)):
+        return f'<c r="{ref}"><v>{value!r}</v></c>'
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
 
 
@@ -248,7 +254,7 @@ def workbook_bytes(sheets: list[tuple[str, list[str], list[tuple]]]) -> bytes:
     cells in the 1900 system; None leaves the cell empty.
     """
     buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as z:
         overrides = "".join(
             f'<Override PartName="/xl/worksheets/sheet{i + 1}.xml" '
             'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
@@ -295,9 +301,12 @@ def workbook_bytes(sheets: list[tuple[str, list[str], list[tuple]]]) -> bytes:
             '</styleSheet>'))
         for i, (_, header, rows) in enumerate(sheets):
             lines = []
-            for r, values in enumerate([tuple(header)] + list(rows)):
-                cells = "".join(_cell(f"{_column_letters(c)}{r + 1}", v, 1) for c, v in enumerate(values))
-                lines.append(f'<row r="{r + 1}">{cells}</row>')
+            letters = [_column_letters(c) for c in range(max([len(header)] + [len(r) for r in rows[:1]]))]
+            for r, values in enumerate([tuple(header)] + list(rows), start=1):
+                if len(values) > len(letters):
+                    letters = [_column_letters(c) for c in range(len(values))]
+                cells = "".join([_cell(f"{letters[c]}{r}", v, 1) for c, v in enumerate(values)])
+                lines.append(f'<row r="{r}">{cells}</row>')
             z.writestr(f"xl/worksheets/sheet{i + 1}.xml", (
                 '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                 f'<worksheet xmlns="{_NS["m"]}"><sheetData>{"".join(lines)}</sheetData></worksheet>'))
