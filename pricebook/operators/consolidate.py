@@ -105,12 +105,20 @@ def align_to_keys(spine: DataFrame, observations: DataFrame, day) -> DataFrame:
     """Left join of the spine to one snapshot date's observations.
 
     A key repeated in that snapshot fans out; a key absent from it appears
-    once with null price and date.
+    once with null price and date.  Planned as the snapshot rows whose key is
+    in the spine (a semi join, which adaptive execution can split when one
+    key holds many rows) plus the spine keys missing from the snapshot (an
+    anti join against the snapshot's distinct keys), so raw rows of a hot
+    key never meet in one task.
     """
     snapshot = observations.where(F.col("snapshot_date") == F.lit(day).cast("date")).select(
         *KEY, "price", "snapshot_date"
     )
-    return spine.join(snapshot, KEY, "left").select(*PRICE_COLUMNS)
+    matched = snapshot.join(spine.select(*KEY), KEY, "left_semi")
+    absent = spine.select(*KEY).join(snapshot.select(*KEY).distinct(), KEY, "left_anti").select(
+        *KEY, F.lit(None).cast("double").alias("price"), F.lit(None).cast("date").alias("snapshot_date")
+    )
+    return matched.unionByName(absent).select(*PRICE_COLUMNS)
 
 
 def _candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -188,10 +196,14 @@ def upsert_outcome_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def pair_stored_incoming(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Stored and incoming rows of the same key side by side (full outer join).
+    """Stored and incoming rows of the same key side by side (a full outer join).
 
     Repeats on either side multiply; a row without a partner appears once with
-    the other side null.  Null prices on the incoming side are kept.
+    the other side null.  Null prices on the incoming side are kept.  Planned
+    as an inner join plus two anti joins against the other side's distinct
+    keys: unlike a full outer join, these let adaptive execution split a key
+    that holds many rows, and the unmatched rows are found from pre-aggregated
+    keys.
     """
     left = stored.where(_keyed(stored)).select(
         *KEY, F.col("price").alias("stored_price"), F.col("snapshot_date").alias("stored_date")
@@ -199,9 +211,17 @@ def pair_stored_incoming(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     right = incoming.where(_keyed(incoming)).select(
         *KEY, F.col("price").alias("incoming_price"), F.col("snapshot_date").alias("incoming_date")
     )
-    return left.join(right, KEY, "full_outer").select(
-        *KEY, "stored_price", "stored_date", "incoming_price", "incoming_date"
+    columns = [*KEY, "stored_price", "stored_date", "incoming_price", "incoming_date"]
+    both = left.join(right, KEY, "inner")
+    stored_only = left.join(right.select(*KEY).distinct(), KEY, "left_anti").select(
+        *KEY, "stored_price", "stored_date",
+        F.lit(None).cast("double").alias("incoming_price"), F.lit(None).cast("date").alias("incoming_date"),
+    )
+    incoming_only = right.join(left.select(*KEY).distinct(), KEY, "left_anti").select(
+        *KEY, F.lit(None).cast("double").alias("stored_price"), F.lit(None).cast("date").alias("stored_date"),
+        "incoming_price", "incoming_date",
     )
+    return both.select(*columns).unionByName(stored_only.select(*columns)).unionByName(incoming_only.select(*columns))
 
 
 def resolve_newer(pairs: DataFrame) -> DataFrame:
