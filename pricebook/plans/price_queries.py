@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebook.operators import analytics, consolidate
-from pricebook.operators.ingest import FULL_LOAD_FOLDER
 from pricebook.plans.inputs import current_prices, observations
 from pricebook.plans.sql_common import sql_exact_mean, sql_latest, sql_observations
 
