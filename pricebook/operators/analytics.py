@@ -144,3 +144,35 @@ def snapshot_coverage(observations: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("n_products"),
         F.count_if(F.col("price").isNull()).alias("n_null_price"),
     )
+
+
+def price_change_summary_by_store(changes: DataFrame) -> DataFrame:
+    """Per store: how many price changes its products had between consecutive
+    priced dates, how many were increases or decreases, and the mean change
+    in percent (changes from a zero price have no percent and are left out
+    of the mean)."""
+    return changes.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_if(F.col("price") > F.col("prev_price")).alias("n_increases"),
+        F.count_if(F.col("price") < F.col("prev_price")).alias("n_decreases"),
+        F.avg("change_pct").alias("avg_change_pct"),
+    )
+
+
+def avg_price_per_chain(prices: DataFrame, stores: DataFrame) -> DataFrame:
+    """Current prices summarised per chain (``cadena``) of the store dimension.
+
+    A store id listed with several chains counts under the smallest chain
+    name; stores missing from the dimension are grouped under a null chain.
+    """
+    chain = stores.groupBy("store_id").agg(F.min("cadena").alias("cadena"))
+    per_store = prices.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("price").try_cast("decimal(38,2)")).alias("_sum"),
+    )
+    joined = per_store.join(chain, "store_id", "left")
+    return joined.groupBy("cadena").agg(
+        F.count(F.lit(1)).alias("n_stores"),
+        F.sum("_n").alias("n_prices"),
+        (F.sum("_sum").cast("double") / F.sum("_n")).alias("avg_price"),
+    )

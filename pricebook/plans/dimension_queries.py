@@ -63,6 +63,14 @@ SELECT path, format, CASE WHEN format IS NULL THEN 'unknown_suffix'
                           WHEN path NOT IN (SELECT source FROM dated) THEN 'undated' END AS skip_reason
 FROM listed
 """
+AVG_PRICE_PER_CHAIN_SQL = f"""
+WITH per_store AS (
+  SELECT store_id, count(*) AS n, sum(CAST(price AS DECIMAL(38,2))) AS total
+  FROM ({sql_latest(sql_observations())}) GROUP BY store_id),
+chain AS (SELECT id AS store_id, min(cadena) AS cadena FROM store_master GROUP BY id)
+SELECT c.cadena, count(*) AS n_stores, sum(n) AS n_prices, CAST(sum(total) AS DOUBLE) / sum(n) AS avg_price
+FROM per_store p LEFT JOIN chain c USING (store_id) GROUP BY c.cadena
+"""
 FILE_MANIFEST_SQL = """
 SELECT path, length, modified, CAST(row_number() OVER (ORDER BY path) AS INTEGER) AS position
 FROM drop_files WHERE starts_with(path, 'setup/precios/') AND strpos(substr(path, 15), '/') = 0
@@ -115,3 +123,8 @@ def file_manifest(spark: SparkSession, data_dir: str, folder: str = FULL_LOAD_FO
 def route_by_format(spark: SparkSession, data_dir: str, folder: str = FULL_LOAD_FOLDER) -> DataFrame:
     """Reader or skip reason of every file of a drop folder."""
     return manifest.route_by_format(tables.drop_files(spark, data_dir), folder)
+
+
+def avg_price_per_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores, current prices and their mean per chain of the store list."""
+    return analytics.avg_price_per_chain(current_prices(spark, data_dir), load_store_dimension(spark, data_dir))

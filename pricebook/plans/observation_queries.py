@@ -139,6 +139,11 @@ SELECT s.source, s.sheet_index, s.sheet_name,
        CASE WHEN s.snapshot_date IS NULL THEN 'undated' ELSE 'replaced' END AS status
 FROM s WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.source = s.source AND k.sheet_index IS NOT DISTINCT FROM s.sheet_index)
 """
+PRICE_CHANGE_SUMMARY_BY_STORE_SQL = f"""
+SELECT store_id, count(*) AS n_changes, count(*) FILTER (WHERE price > prev_price) AS n_increases,
+       count(*) FILTER (WHERE price < prev_price) AS n_decreases, avg(change_pct) AS avg_change_pct
+FROM ({PRICE_CHANGES_SQL}) GROUP BY store_id
+"""
 STAMP_SNAPSHOT_DATE_SQL = f"""
 SELECT source_path, sheet_index, sucursal_id, producto_id, precio, snapshot_date FROM (
   SELECT *, CASE WHEN sheet_name IS NOT NULL THEN {sql_sheet_date("sheet_name")}
@@ -280,3 +285,8 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_extract(spark: SparkSession, data_dir: str, cap: int = analytics.WORKBOOK_ROW_CAP) -> DataFrame:
     """The first ``cap`` current prices in key order."""
     return analytics.capped_extract(current_prices(spark, data_dir), cap)
+
+
+def price_change_summary_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: number of price changes, increases, decreases and mean change."""
+    return analytics.price_change_summary_by_store(price_changes(spark, data_dir))

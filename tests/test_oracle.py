@@ -82,6 +82,9 @@ CASES = {
     "write_observations_table": (loads.write_observations_table, loads.WRITE_OBSERVATIONS_TABLE_SQL),
     "export_snapshots_csv": (loads.export_snapshots_csv, loads.EXPORT_SNAPSHOTS_CSV_SQL),
     "create_table": (loads.create_table, loads.CREATE_TABLE_SQL),
+    "price_change_summary_by_store": (observation_queries.price_change_summary_by_store,
+                                      observation_queries.PRICE_CHANGE_SUMMARY_BY_STORE_SQL),
+    "avg_price_per_chain": (dimension_queries.avg_price_per_chain, dimension_queries.AVG_PRICE_PER_CHAIN_SQL),
 }
 
 
