@@ -113,11 +113,13 @@ def incremental_load(spark: SparkSession, stored: DataFrame, rows: DataFrame, fi
 
     ``stored`` holds store_id, product_id, price and snapshot_date.  A folder
     without a dated source leaves the stored prices, deduplicated to one row
-    per key.  Exports cover the incoming sources only.  Returns the new
-    price table.
+    per key.  The incoming observations are written once, partitioned by
+    date, and both the merge and the exports read them.  Exports cover the
+    incoming sources only.  Returns the new price table.
     """
     layout = Layout(out_root.rstrip("/"))
-    incoming = ingest(rows, files, INCREMENTAL_FOLDER, "replace").observations
+    # Written once: the merge and the export both read the stored copy.
+    incoming = write_by_date(ingest(rows, files, INCREMENTAL_FOLDER, "replace").observations, layout.observations)
     merged = consolidate.incremental_upsert(stored, incoming)
     prices = VersionedTable(spark, layout.table("prices")).replace(merged, "prices")
     exports.export_snapshots_csv(incoming, layout.csv_exports)

@@ -106,3 +106,18 @@ def test_full_load_writes_tables_and_exports(spark):
     assert set(os.listdir(os.path.join(out, "tables"))) == {"stores", "products", "prices"}
     assert glob.glob(os.path.join(out, "exports", "csv", "file_name=Precios_Semana_*"))
     assert glob.glob(os.path.join(out, "exports", "workbooks", "full", "*.xlsx"))
+
+
+def test_incremental_load_without_dated_sources_keeps_stored_prices(spark):
+    from pricebook import tables
+    from pricebook.operators.consolidate import latest_price
+    from pricebook.plans.inputs import stored_side
+
+    d = data_dir("sf0.001")
+    files = tables.drop_files(spark, d).withColumn("path", F.regexp_replace("path", r"[0-9]{8}", "x"))
+    files = files.withColumn("sheet_names", F.lit(None).cast("array<string>"))
+    out = tempfile.mkdtemp(prefix="incr-")
+    stored = stored_side(spark, d)
+    prices = loads.incremental_load(spark, stored, tables.snapshot_rows(spark, d), files, out)
+    want = latest_price(stored)
+    assert prices.exceptAll(want).count() == 0 and want.exceptAll(prices).count() == 0
