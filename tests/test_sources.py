@@ -128,3 +128,36 @@ def test_store_csv_types(spark):
     assert rows["0042"]["nombre"] == "dos\nlíneas" and rows["9-1-688"]["nombre"] == "Café, centro"
     assert rows["1-1-12"]["nombre"] is None and rows["1-1-12"]["latitud"] is None
     assert df.where(F.col("id") == "0042").count() == 1
+
+
+def test_drop_root_to_current_prices(spark):
+    """Files of every format under a drop root read, ingested and consolidated."""
+    from pricebook.operators.consolidate import latest_price
+    from pricebook.operators.ingest import ingest
+    from pricebook.sources.drop_folder import read_drop_root
+    from pricebook.sources.manifest import list_drop_root
+    from pricebook.sources.workbooks import workbook_bytes
+
+    root = tempfile.mkdtemp(prefix="root-")
+    folder = os.path.join(root, "setup", "precios")
+    os.makedirs(os.path.join(folder, "old"))
+    with open(os.path.join(folder, "p_20200406.csv"), "w", encoding="utf-8") as fh:
+        fh.write("sucursal_id,producto_id,precio\n9-1-688,2288,10\n9-1-688,3,5\n")
+    with open(os.path.join(folder, "p_20200413.txt"), "wb") as fh:
+        fh.write("sucursal_id|producto_id|precio|descripción\n9-1-688|2288|12|Café\n".encode("iso-8859-1"))
+    with open(os.path.join(folder, "p_20200420.json"), "w", encoding="utf-8") as fh:
+        json.dump({"sucursal_id": {"0": "9-1-688"}, "producto_id": {"0": "3"}, "precio": {"0": "n/d"}}, fh)
+    with open(os.path.join(folder, "book.xlsx"), "wb") as fh:
+        fh.write(workbook_bytes([("semana_20200427", ["sucursal_id", "producto_id", "precio"],
+                                  [(dt.date(2012, 1, 1), 7790000000001, 7.5)])]))
+    with open(os.path.join(folder, "old", "p_20200101.csv"), "w", encoding="utf-8") as fh:
+        fh.write("sucursal_id,producto_id,precio\n9-1-688,2288,1\n")
+    listing = list_drop_root(spark, root)
+    raw = read_drop_root(spark, root, listing)
+    assert raw.count() == 6
+    prices = latest_price(ingest(raw, listing, "setup/precios/").observations)
+    assert sorted(tuple(r) for r in prices.collect()) == [
+        ("1-1-2012", "7790000000001", 7.5, dt.date(2020, 4, 27)),
+        ("9-1-688", "0000000000003", 5.0, dt.date(2020, 4, 6)),
+        ("9-1-688", "0000000002288", 12.0, dt.date(2020, 4, 13)),
+    ]
