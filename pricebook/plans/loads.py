@@ -71,8 +71,11 @@ class Layout:
         return f"{self.root}/exports/workbooks/{run}"
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _file_uri(path: str) -> str:
+    """``file:/x`` (as Spark writes local paths) as the URI ``file:///x``."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path
 
 
 def write_workbooks(prices: DataFrame, out_dir: str, cap: int = analytics.WORKBOOK_ROW_CAP) -> DataFrame:
@@ -80,7 +83,7 @@ def write_workbooks(prices: DataFrame, out_dir: str, cap: int = analytics.WORKBO
     spark = prices.sparkSession
     checkpoint_dir(spark)
     extract = analytics.capped_extract(prices, cap)
-    return exports.export_workbooks(extract, _local_path(out_dir)).checkpoint(eager=True)
+    return exports.export_workbooks(extract, _file_uri(out_dir)).checkpoint(eager=True)
 
 
 def full_load(spark: SparkSession, rows: DataFrame, files: DataFrame, store_master: DataFrame,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pandas as pd
@@ -61,27 +60,33 @@ def export_workbooks(extract: DataFrame, out_dir: str, shard_rows: int = SHARD_R
     ``extract`` holds the price columns and a 1-based ``position``.  Shard
     ``k`` holds positions ``k*shard_rows+1`` to ``(k+1)*shard_rows``, so a
     group never exceeds ``shard_rows`` rows.  Each shard is written by one
-    task to a temporary name in ``out_dir`` (a folder shared by the
-    executors) and renamed into place, so a retried task never leaves a
-    partial or duplicate shard.  Returns the manifest: path, first_position,
-    n_rows.
+    task to a temporary name in ``out_dir`` and moved into place, so a
+    retried task never leaves a partial or duplicate shard.  ``out_dir`` is a
+    folder shared by the executors: a local path or any URI that pyarrow's
+    file systems resolve (``file://``, ``hdfs://``, ``s3://``, ...).
+    Returns the manifest: path, first_position, n_rows.
     """
-    os.makedirs(out_dir, exist_ok=True)
     header = PRICE_COLUMNS
 
     def write_shard(pdf: pd.DataFrame) -> pd.DataFrame:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(out_dir) if "://" in out_dir else (
+            pafs.LocalFileSystem(), out_dir)
+        filesystem.create_dir(base, recursive=True)
         pdf = pdf.sort_values("position")
         first = int(pdf["position"].iloc[0])
         shard = (first - 1) // shard_rows
-        final = os.path.join(out_dir, f"precios-{shard:06d}.xlsx")
+        final = f"{base.rstrip('/')}/precios-{shard:06d}.xlsx"
         prices = [None if pd.isna(p) else float(p) for p in pdf["price"].tolist()]
         dates = [None if pd.isna(d) else d for d in pdf["snapshot_date"].tolist()]
         rows = list(zip(pdf["store_id"].tolist(), pdf["product_id"].tolist(), prices, dates))
-        tmp = os.path.join(out_dir, f".tmp-{shard:06d}-{uuid.uuid4().hex}.xlsx")
-        with open(tmp, "wb") as fh:
+        tmp = f"{base.rstrip('/')}/.tmp-{shard:06d}-{uuid.uuid4().hex}.xlsx"
+        with filesystem.open_output_stream(tmp) as fh:
             fh.write(workbook_bytes([("precios", header, rows)]))
-        os.replace(tmp, final)
-        return pd.DataFrame({"path": [final], "first_position": [first], "n_rows": [len(pdf)]})
+        filesystem.move(tmp, final)
+        shown = final if "://" not in out_dir else out_dir.rstrip("/") + final[len(base.rstrip("/")):]
+        return pd.DataFrame({"path": [shown], "first_position": [first], "n_rows": [len(pdf)]})
 
     shards = extract.withColumn("_shard", F.floor((F.col("position") - 1) / shard_rows))
     return shards.groupBy("_shard").applyInPandas(
