@@ -227,3 +227,14 @@ def stamp_snapshot_date(rows: DataFrame) -> DataFrame:
         F.col("sheet_name").isNotNull(), date_from_sheet_name(F.col("sheet_name"))
     ).otherwise(date_from_file_name(F.col("source_path")))
     return rows.withColumn("snapshot_date", date).where(F.col("snapshot_date").isNotNull())
+
+
+def rows_that_may_be_store(rows: DataFrame, store_id: str) -> DataFrame:
+    """Raw rows that can yield ``store_id`` after store-id repair.
+
+    Repair only rewrites date cells, so a row ends up as ``store_id`` only if
+    its raw id is exactly that text or it is a date cell.  Both tests are
+    plain column comparisons that reach the Parquet scan, where row groups
+    and dictionary pages of other stores can be skipped.
+    """
+    return rows.where((F.col("sucursal_id") == F.lit(store_id)) | (F.col("store_is_date") == F.lit(True)))

@@ -56,7 +56,7 @@ def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_price_for_store(spark: SparkSession, data_dir: str, store_id: str = analytics.ACCEPTANCE_STORE) -> DataFrame:
     """Average current price of one store (the acceptance query)."""
-    return analytics.avg_price_for_store(current_prices(spark, data_dir), store_id)
+    return analytics.avg_price_for_store(current_prices(spark, data_dir, store_id=store_id), store_id)
 
 
 def avg_price_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def avg_price_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_by_store(spark: SparkSession, data_dir: str, store_id: str = analytics.SECOND_STORE) -> DataFrame:
     """Current prices of one store."""
-    return analytics.filter_by_store(current_prices(spark, data_dir), store_id)
+    return analytics.filter_by_store(current_prices(spark, data_dir, store_id=store_id), store_id)
 
 
 def latest_price_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def bonus_store_query(spark: SparkSession, data_dir: str, store_id: str = analyt
     from pricebook.functions import product_id_pad
     from pricebook.operators.ordering import with_position
 
-    store = analytics.filter_by_store(current_prices(spark, data_dir), store_id)
+    store = analytics.filter_by_store(current_prices(spark, data_dir, store_id=store_id), store_id)
     catalogue = (
         tables.product_master(spark, data_dir)
         .select(product_id_pad(F.col("id")).alias("product_id"),

@@ -53,3 +53,24 @@ def test_list_drop_root(spark):
     assert bytes(listing["setup/precios/p_20200406.csv"]["head"]).startswith(b"sucursal_id,")
     assert listing["setup/precios/book.xlsx"]["sheet_names"] == ["semana_20200518", "Resumen"]
     assert listing["setup/precios/p_20200406.csv"]["sheet_names"] is None
+
+
+def test_single_store_filter_reaches_the_scan(spark):
+    text = plan(price_queries.avg_price_for_store(spark, data_dir("sf0.001")))
+    assert "Or(EqualTo(sucursal_id,9-1-688),EqualTo(store_is_date,true))" in text.replace(" ", "")
+
+
+def test_hot_store_is_split_across_position_partitions(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from pricebook.operators.ordering import with_position
+
+    rnd = random.Random(5)
+    # One store holds a third of the rows.
+    keys = [("9-1-688" if i % 3 == 0 else f"{rnd.randint(1, 50)}-1-{i}", f"{i:013d}") for i in range(6000)]
+    df = spark.createDataFrame(keys, "store_id string, product_id string")
+    positioned = with_position(df, ["store_id", "product_id"], num_partitions=8)
+    sizes = [r["count"] for r in positioned.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2 * (6000 / 8)
