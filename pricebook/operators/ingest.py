@@ -114,25 +114,35 @@ def kept_sources(sources: DataFrame, same_date: str = "replace") -> DataFrame:
     return dated.withColumn("_rank", F.row_number().over(last_first)).where("_rank = 1").drop("_rank")
 
 
-def attach_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Inner-join raw rows to a source list on path and sheet position.
-
-    The source list is metadata-sized: it is materialised, counted and then
-    broadcast, so the raw rows are never shuffled for this join.
-    """
-    side = small_side(
-        sources.select(
-            F.col("source"), F.col("sheet_index").alias("_sheet"), "snapshot_date", "landed_at"
-        )
+def prepare_sources(sources: DataFrame) -> DataFrame:
+    """The join side of a source list: source, sheet position, date and
+    landing time, materialised and broadcast after a size check."""
+    return small_side(
+        sources.select(F.col("source"), F.col("sheet_index").alias("_sheet"), "snapshot_date", "landed_at")
     )
+
+
+def join_sources(rows: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
+    """Join raw rows to a prepared source list on path and sheet position."""
     joined = rows.join(
         side,
         (rows["source_path"] == side["source"]) & rows["sheet_index"].eqNullSafe(side["_sheet"]),
-        "inner",
+        how,
     )
+    if how in ("left_anti", "left_semi"):
+        return joined
     return joined.drop("_sheet", "source").withColumnRenamed("landed_at", "source_landed_at")
 
 
+def attach_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Inner-join raw rows to a source list on path and sheet position.
+
+    The source list is metadata-sized: it is materialised, counted and then
+    broadcast, so the raw rows are never shuffled for this join.
+    """
+    return join_sources(rows, prepare_sources(sources))
+
+
 def spread_for_cleaning(rows: DataFrame) -> DataFrame:
     """Give the cleaning expressions at least one partition per core.
 
