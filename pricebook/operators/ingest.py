@@ -148,13 +148,15 @@ def spread_for_cleaning(rows: DataFrame) -> DataFrame:
 
     A large input spans many files and row groups and is left as scanned.
     A scan with fewer partitions than the default parallelism (one big row
-    group) is hash-partitioned on the raw cells, which is deterministic under
-    task retries and spreads a hot store or file over all partitions.
+    group) is hash-partitioned on a per-row id.  The id depends only on the
+    row's place in its scan split, so a retried task sends every row to the
+    same partition, and identical rows, a hot store or a hot file are spread
+    over all partitions rather than sent to one.
     """
     target = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() >= target:
         return rows
-    return rows.repartition(target, "producto_id", "sucursal_id", "precio")
+    return rows.repartition(target, F.monotonically_increasing_id())
 
 
 def clean_rows(rows: DataFrame, missing_store: str | None = None) -> DataFrame:
