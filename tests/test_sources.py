@@ -161,3 +161,47 @@ def test_drop_root_to_current_prices(spark):
         ("9-1-688", "0000000000003", 5.0, dt.date(2020, 4, 6)),
         ("9-1-688", "0000000002288", 12.0, dt.date(2020, 4, 13)),
     ]
+
+
+def test_all_formats_give_the_same_observations(spark):
+    """One made-up snapshot delivered in every format cleans to the same rows."""
+    from pricebook.operators.ingest import ingest
+    from pricebook.sources.drop_folder import read_drop_root
+    from pricebook.sources.manifest import list_drop_root
+    from pricebook.sources.workbooks import workbook_bytes
+
+    cells = [("9-1-688", "2288", "10.50"), ("9-1-688", "7790000000001.0", "n/d"), ("1-1-12", "", "3"),
+             ("9-3-5218", "10-1-7790000000002", "-3"), ("9-3-5218", "abc", "1e2")]
+    root = tempfile.mkdtemp(prefix="formats-")
+    folder = os.path.join(root, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a_20200106.csv"), "w", encoding="utf-8") as fh:
+        fh.write("sucursal_id,producto_id,precio\n" + "".join(f"{s},{p},{x}\n" for s, p, x in cells))
+    with open(os.path.join(folder, "b_20200113.txt"), "wb") as fh:
+        text = "sucursal_id|producto_id|precio|descripción\n" + "".join(f"{s}|{p}|{x}|Té\n" for s, p, x in cells)
+        fh.write(text.encode("iso-8859-1"))
+    with open(os.path.join(folder, "c_20200120.json"), "w", encoding="utf-8") as fh:
+        json.dump([{"sucursal_id": s, "producto_id": p, "precio": x} for s, p, x in cells], fh)
+    with open(os.path.join(folder, "d_20200127.json"), "w", encoding="utf-8") as fh:
+        json.dump({k: {str(i): c[j] for i, c in enumerate(cells)}
+                   for j, k in enumerate(["sucursal_id", "producto_id", "precio"])}, fh)
+
+    def numeric(text):
+        try:
+            value = float(text)
+        except ValueError:
+            return text or None
+        return int(value) if value.is_integer() and "e" not in text else value
+
+    with open(os.path.join(folder, "e.xlsx"), "wb") as fh:
+        fh.write(workbook_bytes([("semana_20200203", ["sucursal_id", "producto_id", "precio"],
+                                  [(s, numeric(p), numeric(x)) for s, p, x in cells])]))
+    listing = list_drop_root(spark, root)
+    obs = ingest(read_drop_root(spark, root, listing), listing, "in/").observations
+    per_date = {}
+    for r in obs.collect():
+        per_date.setdefault(r["snapshot_date"], []).append((r["store_id"], r["product_id"], r["price"]))
+    assert len(per_date) == 5
+    versions = [sorted(v, key=_key) for v in per_date.values()]
+    assert all(v == versions[0] for v in versions)
+    assert ("9-1-688", "0000000002288", 10.5) in versions[0] and ("1-1-12", "0000000000000", 3.0) in versions[0]
