@@ -185,11 +185,13 @@ class Ingested:
 
     ``observations`` holds one row per raw row of a kept source.  ``sources``
     lists every source of the folder with its ``status``: 'kept', 'replaced'
-    (another source of the same date won) or 'undated'.
+    (another source of the same date won) or 'undated'.  ``kept`` is the
+    materialised list of kept sources joined to the rows.
     """
 
     observations: DataFrame
     sources: DataFrame
+    kept: DataFrame
 
 
 def ingest(rows: DataFrame, files: DataFrame, folder: str = FULL_LOAD_FOLDER,
@@ -199,9 +201,10 @@ def ingest(rows: DataFrame, files: DataFrame, folder: str = FULL_LOAD_FOLDER,
     kept = kept_sources(sources, same_date)
     prefix = normalise_folder(folder)
     folder_rows = spread_for_cleaning(rows.where(F.col("source_path").startswith(prefix)))
-    observations = clean_rows(attach_sources(folder_rows, kept), missing_store)
+    side = prepare_sources(kept)
+    observations = clean_rows(join_sources(folder_rows, side), missing_store)
     status = _source_status(sources, kept)
-    return Ingested(observations=observations, sources=status)
+    return Ingested(observations=observations, sources=status, kept=side)
 
 
 def _source_status(sources: DataFrame, kept: DataFrame) -> DataFrame:

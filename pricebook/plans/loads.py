@@ -98,7 +98,7 @@ def full_load(spark: SparkSession, rows: DataFrame, files: DataFrame, store_mast
     """
     layout = Layout(out_root.rstrip("/"))
     ing = ingest(rows, files, FULL_LOAD_FOLDER, same_date)
-    if ing.sources.where(F.col("status") == "kept").limit(1).count() == 0:
+    if ing.kept.limit(1).count() == 0:
         raise EmptyFolderError(f"no dated price source in {FULL_LOAD_FOLDER}")
     observations = write_by_date(ing.observations, layout.observations)
     VersionedTable(spark, layout.table("stores")).replace(load_dimension(store_master, STORE_KEY), "stores")

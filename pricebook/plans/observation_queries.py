@@ -256,7 +256,7 @@ def align_to_keys(spark: SparkSession, data_dir: str, day: str | None = None) ->
     kept date of the full-load folder)."""
     ing = ingested(spark, data_dir)
     if day is None:
-        first = ing.sources.where(F.col("status") == "kept").agg(F.min("snapshot_date")).first()[0]
+        first = ing.kept.agg(F.min("snapshot_date")).first()[0]
         day = first
     spine = consolidate.distinct_keys(ing.observations)
     return consolidate.align_to_keys(spine, ing.observations, day)
