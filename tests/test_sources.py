@@ -205,3 +205,50 @@ def test_all_formats_give_the_same_observations(spark):
     versions = [sorted(v, key=_key) for v in per_date.values()]
     assert all(v == versions[0] for v in versions)
     assert ("9-1-688", "0000000002288", 10.5) in versions[0] and ("1-1-12", "0000000000000", 3.0) in versions[0]
+
+
+def _hand_made_workbook(date1904: bool) -> bytes:
+    """A workbook laid out like spreadsheet software writes it: shared
+    strings, a built-in date style, a sparse row and columns out of order."""
+    import io
+    import zipfile
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    shared = ["precio", "sucursal_id", "producto_id", "9-1-688", "abc"]
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml",
+                   f'<workbook xmlns="{main}" xmlns:r="{rel}"><workbookPr date1904="{int(date1904)}"/>'
+                   '<sheets><sheet name="Resumen" sheetId="7" r:id="rId9"/>'
+                   '<sheet name="semana_20200518" sheetId="3" r:id="rId2"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId9" Type="ws" Target="worksheets/a.xml"/>'
+                   '<Relationship Id="rId2" Type="ws" Target="/xl/worksheets/b.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">' + "".join(
+            f"<si><t>{t}</t></si>" if t != "abc" else "<si><r><t>a</t></r><r><t>bc</t></r></si>" for t in shared)
+            + "</sst>")
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{main}"><cellXfs count="2"><xf numFmtId="0"/>'
+                                    '<xf numFmtId="14"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/a.xml", f'<worksheet xmlns="{main}"><sheetData/></worksheet>')
+        serial = 38361 - (1462 if date1904 else 0)
+        z.writestr("xl/worksheets/b.xml", (
+            f'<worksheet xmlns="{main}"><sheetData>'
+            '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
+            '<row r="2"><c r="A2"><v>12.5</v></c><c r="B2" t="s"><v>3</v></c><c r="C2"><v>7790000000001</v></c></row>'
+            f'<row r="4"><c r="B4" s="1"><v>{serial}</v></c><c r="C4" t="s"><v>4</v></c></row>'
+            '</sheetData></worksheet>'))
+    return buf.getvalue()
+
+
+def test_workbook_reader_handles_spreadsheet_layout(spark):
+    from pricebook.sources.workbooks import read_workbook
+
+    for date1904 in (False, True):
+        rows = read_workbook("x.xlsx", _hand_made_workbook(date1904))
+        got = [tuple(r) for r in rows.itertuples(index=False)]
+        assert got == [
+            ("x.xlsx", "semana_20200518", 1, "9-1-688", "7790000000001", "12.5", False),
+            ("x.xlsx", "semana_20200518", 1, "2005-01-09 00:00:00", "abc", None, True),
+        ]
