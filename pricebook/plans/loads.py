@@ -7,6 +7,7 @@ warehouse for each call, so reruns never collide.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -182,8 +183,8 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the stores table in a new database; refuses an existing table."""
     from pricebook.plans.dimension_queries import load_store_dimension
 
-    database = "pricebook_" + run_folder(spark, "db").rsplit("-", 1)[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    database = f"pricebook_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database}")
     return create_catalog_table(load_store_dimension(spark, data_dir), f"{database}.stores")
 
 
