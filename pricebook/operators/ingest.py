@@ -30,7 +30,7 @@ from pricebook.functions import (
     product_id_pad,
     repair_store_id,
 )
-from pricebook.operators.joins import small_side
+from pricebook.operators.joins import broadcast_if_bounded, materialise_small
 
 FULL_LOAD_FOLDER = "setup/precios/"
 INCREMENTAL_FOLDER = "carga/entrada/"
@@ -114,14 +114,20 @@ def kept_sources(sources: DataFrame, same_date: str = "replace") -> DataFrame:
     return dated.withColumn("_rank", F.row_number().over(last_first)).where("_rank = 1").drop("_rank")
 
 
-def prepare_sources(sources: DataFrame) -> DataFrame:
-    """The join side of a source list: source, sheet position, date and
-    landing time, materialised and broadcast after a size check."""
-    return small_side(
+def materialise_sources(sources: DataFrame) -> DataFrame:
+    """A source list as the small table that joins use: source, sheet
+    position, date and landing time."""
+    return materialise_small(
         sources.select(F.col("source"), F.col("sheet_index").alias("_sheet"), "snapshot_date", "landed_at")
     )
 
 
+def prepare_sources(sources: DataFrame) -> DataFrame:
+    """The join side of a source list, materialised and broadcast after a
+    size check."""
+    return broadcast_if_bounded(materialise_sources(sources))
+
+
 def join_sources(rows: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
     """Join raw rows to a prepared source list on path and sheet position."""
     joined = rows.join(
@@ -201,10 +207,10 @@ def ingest(rows: DataFrame, files: DataFrame, folder: str = FULL_LOAD_FOLDER,
     kept = kept_sources(sources, same_date)
     prefix = normalise_folder(folder)
     folder_rows = spread_for_cleaning(rows.where(F.col("source_path").startswith(prefix)))
-    side = prepare_sources(kept)
-    observations = clean_rows(join_sources(folder_rows, side), missing_store)
+    stored = materialise_sources(kept)
+    observations = clean_rows(join_sources(folder_rows, broadcast_if_bounded(stored)), missing_store)
     status = _source_status(sources, kept)
-    return Ingested(observations=observations, sources=status, kept=side)
+    return Ingested(observations=observations, sources=status, kept=stored)
 
 
 def _source_status(sources: DataFrame, kept: DataFrame) -> DataFrame:

@@ -25,16 +25,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return df
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a metadata-sized join side, then broadcast it if bounded.
-
-    The side is written once as a small Parquet table in the session's
-    shared checkpoint folder and read back.  Besides making the size check a
-    cheap count of stored rows, this cuts its lineage: the optimizer can no
-    longer copy the side's derived predicates (file-name parsing, for
-    instance) through the join keys onto every row of the large side.
+def materialise_small(df: DataFrame) -> DataFrame:
+    """Write a metadata-sized DataFrame once as a small Parquet table in the
+    session's shared checkpoint folder and read it back.
+
+    Besides making later counts cheap, this cuts its lineage: the optimizer
+    can no longer copy the side's derived predicates (file-name parsing, for
+    instance) through join keys onto every row of a large side.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/side-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return broadcast_if_bounded(spark.read.parquet(path), max_rows)
+    return spark.read.schema(df.schema).parquet(path)
