@@ -116,3 +116,19 @@ def test_missing_store_option(spark):
         "snapshot_date date, source_path string, sheet_index int")
     assert clean_rows(raw).first()["store_id"] is None
     assert clean_rows(raw, missing_store="nan").first()["store_id"] == "nan"
+
+
+def test_late_file_report_across_and_within_days(spark):
+    from pricebook.operators.quality import late_file_report
+
+    t = dt.datetime
+    sources = spark.createDataFrame([
+        ("a", None, dt.date(2020, 1, 6), t(2020, 1, 7, 9)),
+        ("b", None, dt.date(2020, 1, 13), t(2020, 1, 14, 8)),
+        ("c", None, dt.date(2020, 1, 6), t(2020, 1, 14, 10)),    # late, same day as b
+        ("d", None, dt.date(2020, 1, 10), t(2020, 1, 20, 10)),   # late, days after b
+        ("e", None, dt.date(2020, 1, 20), t(2020, 1, 20, 10)),   # same instant as d: not earlier
+        ("f", None, dt.date(2020, 1, 13), t(2020, 1, 21, 0)),    # late against e
+    ], "source string, sheet_index int, snapshot_date date, landed_at timestamp_ntz")
+    got = {r["source"]: r["newest_before"] for r in late_file_report(sources).collect()}
+    assert got == {"c": dt.date(2020, 1, 13), "d": dt.date(2020, 1, 13), "f": dt.date(2020, 1, 20)}
