@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.functions import (
@@ -106,12 +106,18 @@ def kept_sources(sources: DataFrame, same_date: str = "replace") -> DataFrame:
     if same_date not in SAME_DATE_MODES:
         raise ValueError(f"same_date must be one of {SAME_DATE_MODES}, got {same_date!r}")
     dated = sources.where(F.col("snapshot_date").isNotNull())
-    by_date = Window.partitionBy("snapshot_date")
-    dated = dated.withColumn("n_sources", F.count(F.lit(1)).over(by_date))
-    if same_date == "union":
-        return dated
-    last_first = by_date.orderBy(F.col("source").desc(), F.col("sheet_index").desc_nulls_last())
-    return dated.withColumn("_rank", F.row_number().over(last_first)).where("_rank = 1").drop("_rank")
+    # One aggregate per date, combined map-side: how many sources share it,
+    # and the last of them by path, then sheet position.
+    per_date = dated.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("n_sources"),
+        F.max(F.struct(F.col("source").alias("_src"), F.col("sheet_index").alias("_sheet"))).alias("_last"),
+    )
+    joined = dated.join(per_date, "snapshot_date")
+    if same_date == "replace":
+        joined = joined.where(
+            (F.col("source") == F.col("_last._src")) & F.col("sheet_index").eqNullSafe(F.col("_last._sheet"))
+        )
+    return joined.drop("_last")
 
 
 def materialise_sources(sources: DataFrame) -> DataFrame:
