@@ -155,6 +155,28 @@ def attach_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return join_sources(rows, prepare_sources(sources))
 
 
+def resolve_sheet_index(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Fill a workbook row's missing sheet position from its sheet name.
+
+    A row that names its sheet but lost the position still belongs to that
+    sheet; the position is looked up in the source list (one row per sheet,
+    materialised and broadcast).  Rows of plain files are untouched.
+    """
+    sheets = broadcast_if_bounded(materialise_small(
+        sources.where(F.col("sheet_index").isNotNull())
+        .select(F.col("source").alias("_wb"), F.col("sheet_name").alias("_wb_sheet"),
+                F.col("sheet_index").alias("_wb_index"))
+    ))
+    needs = F.col("sheet_index").isNull() & F.col("sheet_name").isNotNull()
+    looked_up = rows.join(
+        sheets,
+        needs & (rows["source_path"] == sheets["_wb"]) & (rows["sheet_name"] == sheets["_wb_sheet"]),
+        "left",
+    )
+    return looked_up.withColumn("sheet_index", F.coalesce(F.col("sheet_index"), F.col("_wb_index"))).drop(
+        "_wb", "_wb_sheet", "_wb_index")
+
+
 def spread_for_cleaning(rows: DataFrame) -> DataFrame:
     """Give the cleaning expressions at least one partition per core.
 
@@ -212,7 +234,8 @@ def ingest(rows: DataFrame, files: DataFrame, folder: str = FULL_LOAD_FOLDER,
     sources = price_sources(files, folder)
     kept = kept_sources(sources, same_date)
     prefix = normalise_folder(folder)
-    folder_rows = spread_for_cleaning(rows.where(F.col("source_path").startswith(prefix)))
+    folder_rows = resolve_sheet_index(
+        spread_for_cleaning(rows.where(F.col("source_path").startswith(prefix))), sources)
     stored = materialise_sources(kept)
     observations = clean_rows(join_sources(folder_rows, broadcast_if_bounded(stored)), missing_store)
     status = _source_status(sources, kept)

@@ -12,6 +12,7 @@ from pricebook.operators.ingest import (
     INCREMENTAL_FOLDER,
     kept_sources,
     price_sources,
+    resolve_sheet_index,
     stamp_snapshot_date as stamp_rows,
 )
 from pricebook.operators.ordering import with_position
@@ -23,6 +24,7 @@ from pricebook.plans.sql_common import (
     sql_observations,
     sql_price,
     sql_product_pad,
+    sql_rows_with_sheet,
     sql_sheet_date,
     sql_sources,
     sql_store,
@@ -101,7 +103,7 @@ SELECT r.source_path AS source, r.sheet_index, count(*) AS n_rows,
        count(*) FILTER (WHERE {sql_store('r.sucursal_id', 'r.store_is_date')} IS NULL) AS n_null_store,
        count(*) FILTER (WHERE {sql_product_pad('r.producto_id')} IS NULL) AS n_bad_product,
        count(*) FILTER (WHERE {sql_price('r.precio')} IS NULL) AS n_null_price
-FROM snapshot_rows r
+FROM ({sql_rows_with_sheet("setup/precios/")}) r
 JOIN ({sql_sources("setup/precios/")}) s ON r.source_path = s.source AND r.sheet_index IS NOT DISTINCT FROM s.sheet_index
 GROUP BY r.source_path, r.sheet_index
 """
@@ -112,7 +114,7 @@ SELECT * FROM (
                       CASE WHEN {sql_product_pad('r.producto_id')} IS NULL THEN 'bad_product' END,
                       CASE WHEN trim(coalesce(r.precio, '')) <> '' AND {sql_price('r.precio')} IS NULL
                            THEN 'bad_price' END], lambda x: x IS NOT NULL) AS reasons
-  FROM snapshot_rows r
+  FROM ({sql_rows_with_sheet("setup/precios/")}) r
   JOIN ({sql_kept("setup/precios/")}) k ON r.source_path = k.source AND r.sheet_index IS NOT DISTINCT FROM k.sheet_index)
 WHERE len(reasons) > 0
 """
@@ -199,13 +201,15 @@ def snapshot_coverage(spark: SparkSession, data_dir: str, folder: str = FULL_LOA
 def null_profile_by_source(spark: SparkSession, data_dir: str, folder: str = FULL_LOAD_FOLDER) -> DataFrame:
     """Rows, missing stores, bad product ids and missing prices per source."""
     sources = price_sources(tables.drop_files(spark, data_dir), folder)
-    return quality.null_profile_by_source(tables.snapshot_rows(spark, data_dir), sources)
+    rows = resolve_sheet_index(tables.snapshot_rows(spark, data_dir), sources)
+    return quality.null_profile_by_source(rows, sources)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, folder: str = FULL_LOAD_FOLDER) -> DataFrame:
     """Unusable raw rows of the kept sources of a folder, with reasons."""
-    kept = kept_sources(price_sources(tables.drop_files(spark, data_dir), folder), "replace")
-    return quality.quarantine_rows(tables.snapshot_rows(spark, data_dir), kept)
+    sources = price_sources(tables.drop_files(spark, data_dir), folder)
+    rows = resolve_sheet_index(tables.snapshot_rows(spark, data_dir), sources)
+    return quality.quarantine_rows(rows, kept_sources(sources, "replace"))
 
 
 def same_date_price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

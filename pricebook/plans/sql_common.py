@@ -90,6 +90,16 @@ def sql_kept(folder: str, same_date: str = "replace") -> str:
             f"(PARTITION BY snapshot_date ORDER BY source DESC, sheet_index DESC NULLS LAST) = 1")
 
 
+def sql_rows_with_sheet(folder: str) -> str:
+    """Raw rows, a workbook row's missing sheet position taken from its sheet name."""
+    return f"""
+    SELECT r.* REPLACE (coalesce(r.sheet_index, s.sheet_index) AS sheet_index)
+    FROM snapshot_rows r
+    LEFT JOIN (SELECT source, sheet_name, sheet_index FROM ({sql_sources(folder)}) WHERE sheet_index IS NOT NULL) s
+      ON r.sheet_index IS NULL AND r.source_path = s.source AND r.sheet_name = s.sheet_name
+    """
+
+
 def sql_observations(folder: str = "setup/precios/", same_date: str = "replace") -> str:
     """Observations of a folder: store_id, product_id, price, snapshot_date, source, sheet_index."""
     return f"""
@@ -97,7 +107,7 @@ def sql_observations(folder: str = "setup/precios/", same_date: str = "replace")
            {sql_product_pad('r.producto_id')} AS product_id,
            {sql_price('r.precio')} AS price,
            k.snapshot_date, r.source_path AS source, r.sheet_index
-    FROM snapshot_rows r
+    FROM ({sql_rows_with_sheet(folder)}) r
     JOIN ({sql_kept(folder, same_date)}) k
       ON r.source_path = k.source AND r.sheet_index IS NOT DISTINCT FROM k.sheet_index
     """

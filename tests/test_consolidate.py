@@ -132,3 +132,18 @@ def test_late_file_report_across_and_within_days(spark):
     ], "source string, sheet_index int, snapshot_date date, landed_at timestamp_ntz")
     got = {r["source"]: r["newest_before"] for r in late_file_report(sources).collect()}
     assert got == {"c": dt.date(2020, 1, 13), "d": dt.date(2020, 1, 13), "f": dt.date(2020, 1, 20)}
+
+
+def test_sheet_position_resolved_from_name(spark):
+    from pricebook.operators.ingest import resolve_sheet_index
+
+    sources = spark.createDataFrame(
+        [("b.xlsx", 0, "semana_20200518"), ("b.xlsx", 1, "Resumen"), ("a.csv", None, None)],
+        "source string, sheet_index int, sheet_name string")
+    rows = spark.createDataFrame(
+        [("b.xlsx", "Resumen", None), ("b.xlsx", None, 0), ("b.xlsx", None, None), ("a.csv", None, None),
+         ("b.xlsx", "otra", None)],
+        "source_path string, sheet_name string, sheet_index int")
+    got = sorted(((r["sheet_name"] or ""), r["sheet_index"] if r["sheet_index"] is not None else -1)
+                 for r in resolve_sheet_index(rows, sources).collect())
+    assert got == [("", -1), ("", -1), ("", 0), ("Resumen", 1), ("otra", -1)]
