@@ -30,7 +30,7 @@ from pricebook.functions import (
     product_id_pad,
     repair_store_id,
 )
-from pricebook.operators.joins import broadcast_if_bounded, materialise_small
+from pricebook.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded, materialise_small
 
 FULL_LOAD_FOLDER = "setup/precios/"
 INCREMENTAL_FOLDER = "carga/entrada/"
@@ -155,28 +155,35 @@ def attach_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return join_sources(rows, prepare_sources(sources))
 
 
-def resolve_sheet_index(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Fill a workbook row's missing sheet position from its sheet name.
+def sheet_lookup(sources: DataFrame) -> DataFrame:
+    """(workbook, sheet name) to sheet position, from a source list."""
+    return sources.where(F.col("sheet_index").isNotNull()).select(
+        F.col("source").alias("_wb"), F.col("sheet_name").alias("_wb_sheet"), F.col("sheet_index").alias("_wb_index"))
 
-    A row that names its sheet but lost the position still belongs to that
-    sheet; the position is looked up in the source list (one row per sheet,
-    materialised and broadcast).  Rows of plain files are untouched.
-    """
-    sheets = broadcast_if_bounded(materialise_small(
-        sources.where(F.col("sheet_index").isNotNull())
-        .select(F.col("source").alias("_wb"), F.col("sheet_name").alias("_wb_sheet"),
-                F.col("sheet_index").alias("_wb_index"))
-    ))
+
+def fill_sheet_index(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Fill a workbook row's missing sheet position from its sheet name,
+    using a prepared :func:`sheet_lookup`."""
     needs = F.col("sheet_index").isNull() & F.col("sheet_name").isNotNull()
     looked_up = rows.join(
-        sheets,
-        needs & (rows["source_path"] == sheets["_wb"]) & (rows["sheet_name"] == sheets["_wb_sheet"]),
+        lookup,
+        needs & (rows["source_path"] == lookup["_wb"]) & (rows["sheet_name"] == lookup["_wb_sheet"]),
         "left",
     )
     return looked_up.withColumn("sheet_index", F.coalesce(F.col("sheet_index"), F.col("_wb_index"))).drop(
         "_wb", "_wb_sheet", "_wb_index")
 
 
+def resolve_sheet_index(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Fill a workbook row's missing sheet position from its sheet name.
+
+    A row that names its sheet but lost the position still belongs to that
+    sheet; the position is looked up in the source list (one row per sheet,
+    materialised and broadcast).  Rows of plain files are untouched.
+    """
+    return fill_sheet_index(rows, broadcast_if_bounded(materialise_small(sheet_lookup(sources))))
+
+
 def spread_for_cleaning(rows: DataFrame) -> DataFrame:
     """Give the cleaning expressions at least one partition per core.
 
@@ -233,13 +240,22 @@ def ingest(rows: DataFrame, files: DataFrame, folder: str = FULL_LOAD_FOLDER,
     """Cleaned, dated observations of one drop folder, with its source report."""
     sources = price_sources(files, folder)
     kept = kept_sources(sources, same_date)
+    # The folder's whole source list, with each source's status, is written
+    # once as a small table; the sheet lookup and the kept-source join side
+    # are both read from it.
+    listed = materialise_small(_source_status(sources, kept))
+    bounded = listed.count() <= BROADCAST_MAX_ROWS
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if bounded else df
+
+    kept_side = listed.where(F.col("status") == "kept").select(
+        "source", F.col("sheet_index").alias("_sheet"), "snapshot_date", "landed_at")
     prefix = normalise_folder(folder)
-    folder_rows = resolve_sheet_index(
-        spread_for_cleaning(rows.where(F.col("source_path").startswith(prefix))), sources)
-    stored = materialise_sources(kept)
-    observations = clean_rows(join_sources(folder_rows, broadcast_if_bounded(stored)), missing_store)
-    status = _source_status(sources, kept)
-    return Ingested(observations=observations, sources=status, kept=stored)
+    folder_rows = fill_sheet_index(
+        spread_for_cleaning(rows.where(F.col("source_path").startswith(prefix))), side(sheet_lookup(listed)))
+    observations = clean_rows(join_sources(folder_rows, side(kept_side)), missing_store)
+    return Ingested(observations=observations, sources=listed, kept=kept_side)
 
 
 def _source_status(sources: DataFrame, kept: DataFrame) -> DataFrame:
