@@ -74,3 +74,17 @@ def test_hot_store_is_split_across_position_partitions(spark):
     positioned = with_position(df, ["store_id", "product_id"], num_partitions=8)
     sizes = [r["count"] for r in positioned.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 2 * (6000 / 8)
+
+
+def test_spread_splits_a_group_of_identical_rows(spark):
+    from pyspark.sql import functions as F
+
+    from pricebook.operators.ingest import spread_for_cleaning
+
+    # A third of the rows are exact copies of one row; the input is one partition.
+    rows = [("f.csv", "9-1-688", "2288", "1.5")] * 3000 + [("f.csv", "9-1-688", f"{i}", "2") for i in range(6000)]
+    df = spark.createDataFrame(rows, "source_path string, sucursal_id string, producto_id string, precio string")
+    spread = spread_for_cleaning(df.coalesce(1))
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    target = spark.sparkContext.defaultParallelism
+    assert len(sizes) == target and max(sizes) < 2 * 9000 / target
