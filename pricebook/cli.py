@@ -5,7 +5,9 @@
     python -m pricebook query avg_price_per_store --data /shared/input --out /shared/reports/avg
 
 The Spark session comes from the environment (``spark-submit`` settings or a
-local session).  Query results are written as Parquet to ``--out``.
+local session).  An incremental load merges into the price table of the last
+load under ``--out`` (or, before any, the data folder's stored price table).
+Query results are written as Parquet to ``--out``.
 """
 
 from __future__ import annotations
@@ -58,9 +60,11 @@ def main(argv: list[str] | None = None) -> None:
             tables.store_master(spark, args.data), tables.product_master(spark, args.data), args.out,
         )
     elif args.command == "incremental-load":
+        # Merge into the price table of the last load under --out, or into the
+        # data folder's stored price table before any load.
+        stored = loads.current_prices_or(spark, args.out, stored_side(spark, args.data))
         loads.incremental_load(
-            spark, stored_side(spark, args.data), tables.snapshot_rows(spark, args.data),
-            tables.drop_files(spark, args.data), args.out,
+            spark, stored, tables.snapshot_rows(spark, args.data), tables.drop_files(spark, args.data), args.out,
         )
     else:
         available_queries()[args.name](spark, args.data).write.mode("errorifexists").parquet(args.out)

@@ -131,6 +131,15 @@ def incremental_load(spark: SparkSession, stored: DataFrame, rows: DataFrame, fi
     return prices
 
 
+def current_prices_or(spark: SparkSession, out_root: str, fallback: DataFrame) -> DataFrame:
+    """The current price table under ``out_root`` (the result of the last
+    load), or ``fallback`` when no load has completed there yet."""
+    table = VersionedTable(spark, Layout(out_root.rstrip("/")).table("prices"))
+    if table.current_path() is None:
+        return fallback
+    return table.read().select("store_id", "product_id", "price", "snapshot_date")
+
+
 # Jobs over a data folder.
 
 def full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

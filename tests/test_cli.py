@@ -26,3 +26,17 @@ def test_query_names_are_read_only_jobs():
     names = available_queries()
     assert {"latest_price", "incremental_upsert", "null_counts", "file_manifest"} <= set(names)
     assert "full_load_job" not in names
+
+
+def test_incremental_load_merges_into_the_last_full_load(spark):
+    from pricebook.operators.consolidate import incremental_upsert
+    from pricebook.plans.inputs import current_prices, incoming_side
+    from pricebook.sinks.tables import VersionedTable
+
+    d = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="cli-chain-")
+    main(["full-load", "--data", d, "--out", out])
+    main(["incremental-load", "--data", d, "--out", out])
+    got = VersionedTable(spark, os.path.join(out, "tables", "prices")).read()
+    want = incremental_upsert(current_prices(spark, d), incoming_side(spark, d))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
