@@ -20,21 +20,26 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pricebook.llm.text_arrays import text_groups
 
 # The split rule of byte-level tokenizers that is stated as "use_regex" in their files.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHORT_WORD = 48
-# Words that a task remembers with their ids; beyond that it starts afresh.
+# The first words that a Python worker meets stay with their ids, so the frequent
+# ones do; others are merged again for each group of texts.
 REMEMBERED_WORDS = 400_000
+GROUP_CHARS = 4 << 20
 _NO_RANK = np.int32(2**31 - 1)
 
 
@@ -169,37 +174,60 @@ class BytePairVocabulary:
         return self._pairs
 
 
+_find_words = regex.compile(WORD_PATTERN).findall
+_may_be_unassigned = re.compile("[\u0530-\U0010ffff]").search
+_library_split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+
+
+def split_words(text: str) -> list[str]:
+    """The words that a byte-level vocabulary's split rule cuts ``text`` into.
+
+    What is a letter differs between libraries for the newest characters; texts
+    with any are cut by the ``tokenizers`` library, so ids agree with its own.
+    """
+    if _may_be_unassigned(text) and any(unicodedata.category(c) == "Cn" for c in set(text)):
+        return [text[start:end] for _, (start, end) in _library_split(text)]
+    return _find_words(text)
+
+
 def encode_texts(texts: list[str | None], vocabulary: BytePairVocabulary, known: dict[str, bytes]) -> Iterator[bytes]:
     """Packed ids of each text.  ``known`` maps words to their ids and grows."""
-    find_words = regex.compile(WORD_PATTERN).findall
     special = {text: np.array([i], "<u4").tobytes() for text, i in vocabulary.special.items()}
     cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def pieces(text: str) -> list[list[str]]:
         """Word lists; every second one holds just a special token."""
         if cut is None or not cut.search(text):
-            return [find_words(text)]
-        return [[piece] if k % 2 else find_words(piece) for k, piece in enumerate(cut.split(text))]
+            return [split_words(text)]
+        return [[piece] if k % 2 else split_words(piece) for k, piece in enumerate(cut.split(text))]
 
-    for group in text_groups(texts):
+    for group in text_groups(texts, GROUP_CHARS):
         split = [pieces(text or "") for text in group]
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = {word for text in split for words in text[::2] for word in words if word not in known}
+        new = list({word for text in split for words in text[::2] for word in words}.difference(known))
+        full = len(known) >= REMEMBERED_WORDS
         known.update(zip(new, vocabulary.merge_words([word.encode() for word in new])))
         for text in split:
             yield b"".join(
                 special[words[0]] if k % 2 else b"".join(map(known.__getitem__, words)) for k, words in enumerate(text)
             )
+        if full:
+            for word in new:
+                del known[word]
+
+
+@cache
+def _worker_words(merges: int) -> dict[str, bytes]:
+    """Words known to this Python worker for the vocabulary with that hash."""
+    return {}
 
 
 def encode(text: Column, vocabulary: BytePairVocabulary) -> Column:
     """Token ids of ``text``, packed as little-endian unsigned 32-bit integers."""
-    known: dict[str, bytes] = {}
+    merges = hash((vocabulary.keys.tobytes(), vocabulary.ranks.tobytes()))
 
     @F.arrow_udf("binary")
     def encode_batch(texts: pa.Array) -> pa.Array:
-        return pa.array(encode_texts(texts.to_pylist(), vocabulary, known), pa.binary())
+        return pa.array(encode_texts(texts.to_pylist(), vocabulary, _worker_words(merges)), pa.binary())
 
     return encode_batch(text)
 
