@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.llm import bpe
+from pricebook.llm.line_quality import line_quality
 from pricebook.llm.source_mix import mix_documents
 
 
@@ -43,3 +44,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_documents(documents(spark, data_dir)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and whether the quality rules keep it."""
+    return line_quality(documents(spark, data_dir)).drop("clean_text")
