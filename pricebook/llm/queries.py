@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebook.llm import bpe
+from pricebook.llm.language import identify, learn_languages
 from pricebook.llm.line_quality import line_quality
+from pricebook.llm.near_duplicates import near_duplicates
 from pricebook.llm.source_mix import mix_documents
+from pricebook.llm.token_counts import UnigramVocabulary, token_count
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +52,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and whether the quality rules keep it."""
     return line_quality(documents(spark, data_dir)).drop("clean_text")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has under a unigram vocabulary."""
+    vocabulary = UnigramVocabulary.from_model(vocabulary_file("piece_bpe_32k.model"))
+    return documents(spark, data_dir).select("doc_id", token_count(F.col("text"), vocabulary).alias("n_tokens"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, and whether it is the one to keep."""
+    return near_duplicates(documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as told by a model that has seen three quarters of
+    the documents; ``held_out`` marks the rest, on which it can be judged."""
+    docs = documents(spark, data_dir).withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    )
+    model = learn_languages(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
