@@ -21,7 +21,6 @@ words, is empty and linked with nothing.  Only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from pricebook.llm.components import connected_components
+from pricebook.llm.storage import stored
 from pricebook.llm.text_arrays import byte_groups, mix, shingles, words
-from pricebook.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 48, 5
@@ -100,14 +99,6 @@ def alike(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([linked(a, b) for a, b in zip(sets(left), sets(right))], pa.bool_())
 
 
-def _stored(frame: DataFrame) -> DataFrame:
-    """``frame`` written once as a table in the session's checkpoint folder."""
-    spark = frame.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/near-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose texts are alike."""
     def side(name: str) -> DataFrame:
@@ -119,15 +110,15 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document."""
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    signed = _stored(texts.mapInArrow(_sign, SIGNED))
+    signed = stored(texts.mapInArrow(_sign, SIGNED))
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(
         F.min("doc_id").alias("class_id"), F.min_by("bands", "doc_id").alias("bands")
     )
     in_band = classes.select("class_id", "n_shingles", F.explode("bands").alias("band"))
     leaders = in_band.groupBy("band").agg(F.min("class_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = _stored(in_band.join(leaders.drop("n"), "band"))
-    compared = _stored(texts.join(shared.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    shared = stored(in_band.join(leaders.drop("n"), "band"))
+    compared = stored(texts.join(shared.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
 
     with_leader = shared.where("class_id <> leader").select(F.col("class_id").alias("a"), F.col("leader").alias("b"))
     first = _links(with_leader.distinct(), compared).checkpoint()

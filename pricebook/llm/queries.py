@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from pricebook.llm import bpe
 from pricebook.llm.language import identify, learn_languages
+from pricebook.llm.language_model import score_documents
 from pricebook.llm.line_quality import line_quality
 from pricebook.llm.near_duplicates import near_duplicates
+from pricebook.llm.personal_data import PATTERNS, count_of, find_personal_data, learn_codes, span_list
 from pricebook.llm.source_mix import mix_documents
 from pricebook.llm.token_counts import UnigramVocabulary, token_count
 
@@ -74,3 +76,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_languages(docs.where("not held_out"))
     found = docs.select("doc_id", "held_out", identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts, a digest of the spans of the
+    four fixed kinds, and all spans."""
+    docs = documents(spark, data_dir)
+    found = find_personal_data(docs.select("doc_id", "text"), learn_codes(docs))
+    counts = [count_of(kind, F.col("base_spans")).alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select(
+        "doc_id", *counts, F.sha2(span_list(F.col("base_spans")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's words are, given all other documents."""
+    return score_documents(documents(spark, data_dir))
