@@ -77,4 +77,4 @@ def test_empty_table(spark):
 def test_components(spark, links):
     nodes = {n for a, b in links if a != b for n in (a, b)}
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
-    assert got == components(nodes, links)
+    assert got == components(nodes, [(a, b) for a, b in links if a != b])
