@@ -18,27 +18,39 @@ PRODUCT_ID_LENGTH = 13
 # The id given to a row whose product id is missing.
 MISSING_PRODUCT_ID = "0" * PRODUCT_ID_LENGTH
 # A decimal number without an exponent; group 1 holds its integer digits.
-_PLAIN_NUMBER = r"^[+-]?([0-9]*)([.][0-9]*)?$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]*)([.][0-9]*)?\z"
+# A decimal number with an exponent: integer digits, fraction digits, exponent.
+_EXPONENT_NUMBER = r"^[+-]?([0-9]*)[.]?([0-9]*)[eE]([+-]?[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _shifted_digits(text: Column) -> Column:
+    """Integer digits of a number with an exponent, by moving its decimal point."""
+    whole, fraction, exponent = (F.regexp_extract(text, _EXPONENT_NUMBER, i) for i in (1, 2, 3))
+    digits = F.concat(whole, fraction)
+    # An exponent too long for the type moves the point beyond all digits either way.
+    far = F.when(exponent.startswith("-"), -10**9).otherwise(10**9)
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int").cast("bigint"), far)
+    point = F.least(point, F.length(digits) + PRODUCT_ID_LENGTH).cast("int")
+    return F.when(point > 0, F.rpad(digits, point, F.lit("0"))).otherwise("0")
+
+
 def product_id_plain(raw: Column | str) -> Column:
     """Raw product id with any decimal number rewritten as plain integer digits.
 
     After trimming spaces, text that is a decimal number becomes its value
     truncated toward zero (``12.7`` gives ``12``, ``7.790000000001E+12`` gives
-    ``7790000000001``); other text is returned trimmed.  Numbers without an
-    exponent are cut exactly, at any length.  Numbers with an exponent go
-    through DECIMAL(38,10); one beyond its 28 integer digits gives null.
-    Each intermediate is referenced once, so the expression stays small.
+    ``7790000000001``); other text is returned trimmed.  Both are cut exactly,
+    at any length.  Of the zeros that an exponent adds behind the last digit,
+    the 13 that an id can show are written.
     """
     text = F.trim(_col(raw))
     integer_digits = F.when(
         text.rlike(_PLAIN_NUMBER), F.regexp_extract(text, _PLAIN_NUMBER, 1)
-    ).otherwise(F.floor(F.abs(text.try_cast("decimal(38,10)"))).cast("string"))
+    ).otherwise(_shifted_digits(text))
     # Prepend a zero, then drop leading zeros but keep the last digit.
     magnitude = F.regexp_replace(F.concat(F.lit("0"), integer_digits), r"^0+(?=[0-9])", "")
     signed = F.regexp_replace(
@@ -55,7 +67,7 @@ def product_id_suffix(raw: Column | str) -> Column:
     ``10-1-123456789012`` give null.
     """
     tail = F.right(product_id_plain(raw), F.lit(PRODUCT_ID_LENGTH))
-    return F.regexp_extract(tail, r"^([0-9]+)$", 1).try_cast("bigint")
+    return F.regexp_extract(tail, r"^([0-9]+)\z", 1).try_cast("bigint")
 
 
 def product_id_pad(raw: Column | str) -> Column:
@@ -70,8 +82,8 @@ def product_id_pad(raw: Column | str) -> Column:
     padded = F.lpad(product_id_suffix(col).cast("string"), PRODUCT_ID_LENGTH, "0")
     # Fast paths first: most ids are already 13 digits or short digit codes.
     return (
-        F.when(col.rlike(r"^[0-9]{13}$"), col)
-        .when(col.rlike(r"^[0-9]{1,12}$"), F.lpad(col, PRODUCT_ID_LENGTH, "0"))
+        F.when(col.rlike(r"^[0-9]{13}\z"), col)
+        .when(col.rlike(r"^[0-9]{1,12}\z"), F.lpad(col, PRODUCT_ID_LENGTH, "0"))
         .when(F.trim(F.coalesce(col, F.lit(""))) == "", F.lit(MISSING_PRODUCT_ID))
         .otherwise(padded)
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  Tested after trimming spaces.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Prices carry two decimals; sums are exact at this scale.
-PRICE_SCALE = 2
+# Decimal places that sums keep, far more than any price has.
+PRICE_SCALE = 10
 
 
 def coerce_price(raw: Column | str) -> Column:

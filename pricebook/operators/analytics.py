@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook.functions import exact_mean
+from pricebook.functions.prices import PRICE_SCALE
 from pricebook.operators.consolidate import KEY, PRICE_COLUMNS, priced
 from pricebook.operators.ordering import with_position
 
@@ -166,13 +167,15 @@ def avg_price_per_chain(prices: DataFrame, stores: DataFrame) -> DataFrame:
     name; stores missing from the dimension are grouped under a null chain.
     """
     chain = stores.groupBy("store_id").agg(F.min("cadena").alias("cadena"))
+    as_decimal = F.col("price").try_cast(f"decimal(38,{PRICE_SCALE})")
     per_store = prices.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("price").try_cast("decimal(38,2)")).alias("_sum"),
+        F.count(F.lit(1)).alias("_n"), F.count(as_decimal).alias("_n_exact"),
+        F.sum(as_decimal).alias("_sum"), F.sum("price").alias("_double_sum"),
     )
     joined = per_store.join(chain, "store_id", "left")
     return joined.groupBy("cadena").agg(
         F.count(F.lit(1)).alias("n_stores"),
         F.sum("_n").alias("n_prices"),
-        (F.sum("_sum").cast("double") / F.sum("_n")).alias("avg_price"),
+        (F.when(F.sum("_n_exact") == F.sum("_n"), F.sum("_sum").cast("double")).otherwise(F.sum("_double_sum"))
+         / F.sum("_n")).alias("avg_price"),
     )

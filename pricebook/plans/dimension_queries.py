@@ -10,6 +10,8 @@ from pricebook.operators.dimensions import PRODUCT_KEY, STORE_KEY, load_dimensio
 from pricebook.operators.dimensions import rename_key as rename
 from pricebook.operators.ingest import FULL_LOAD_FOLDER
 from pricebook.plans.inputs import current_prices
+from pricebook.session import run_folder
+from pricebook.sinks.tables import VersionedTable
 from pricebook.sources import manifest
 from pricebook.plans.sql_common import (
     sql_exact_mean,
@@ -79,13 +81,17 @@ FROM drop_files WHERE starts_with(path, 'setup/precios/') AND strpos(substr(path
 
 
 def load_store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store list without exact repeats, keyed by store_id."""
-    return load_dimension(tables.store_master(spark, data_dir), STORE_KEY)
+    """Write the store list without exact repeats, keyed by store_id, as table
+    ``stores`` and return it read back."""
+    table = VersionedTable(spark, run_folder(spark, "stores"))
+    return table.replace(load_dimension(tables.store_master(spark, data_dir), STORE_KEY), "stores")
 
 
 def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product catalogue without exact repeats, keyed by product_id."""
-    return load_dimension(tables.product_master(spark, data_dir), PRODUCT_KEY)
+    """Write the product catalogue without exact repeats, keyed by product_id, as
+    table ``products`` and return it read back."""
+    table = VersionedTable(spark, run_folder(spark, "products"))
+    return table.replace(load_dimension(tables.product_master(spark, data_dir), PRODUCT_KEY), "products")
 
 
 def rename_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ warehouse for each call, so reruns never collide.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,23 +53,26 @@ class EmptyFolderError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a load writes: versioned tables, observations and exports."""
+    """Where a load writes: versioned tables, and a new folder for the
+    observations and exports of each run, so none holds rows of an earlier one."""
 
     root: str
+    run: str = field(default_factory=lambda: f"run-{uuid.uuid4().hex[:12]}")
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
     @property
     def observations(self) -> str:
-        return f"{self.root}/observations"
+        return f"{self.root}/observations/{self.run}"
 
     @property
     def csv_exports(self) -> str:
-        return f"{self.root}/exports/csv"
+        return f"{self.root}/exports/csv/{self.run}"
 
-    def workbook_exports(self, run: str) -> str:
-        return f"{self.root}/exports/workbooks/{run}"
+    @property
+    def workbook_exports(self) -> str:
+        return f"{self.root}/exports/workbooks/{self.run}"
 
 
 def _file_uri(path: str) -> str:
@@ -106,7 +109,7 @@ def full_load(spark: SparkSession, rows: DataFrame, files: DataFrame, store_mast
     VersionedTable(spark, layout.table("products")).replace(load_dimension(product_master, PRODUCT_KEY), "products")
     prices = VersionedTable(spark, layout.table("prices")).replace(consolidate.latest_price(observations), "prices")
     exports.export_snapshots_csv(observations, layout.csv_exports)
-    write_workbooks(prices, layout.workbook_exports("full"))
+    write_workbooks(prices, layout.workbook_exports)
     return prices
 
 
@@ -127,7 +130,7 @@ def incremental_load(spark: SparkSession, stored: DataFrame, rows: DataFrame, fi
     merged = consolidate.incremental_upsert(stored, incoming)
     prices = VersionedTable(spark, layout.table("prices")).replace(merged, "prices")
     exports.export_snapshots_csv(incoming, layout.csv_exports)
-    write_workbooks(prices, layout.workbook_exports("incremental"))
+    write_workbooks(prices, layout.workbook_exports)
     return prices
 
 

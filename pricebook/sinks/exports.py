@@ -41,7 +41,7 @@ def export_snapshots_csv(observations: DataFrame, out_dir: str) -> DataFrame:
         rows.repartitionByRange(parts, "snapshot_date", "store_id", "product_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .partitionBy("file_name")
         .csv(out_dir)
     )
@@ -51,7 +51,7 @@ def export_snapshots_csv(observations: DataFrame, out_dir: str) -> DataFrame:
 def read_snapshot_csv(spark, out_dir: str) -> DataFrame:
     """Read exported snapshot CSVs back into the four price columns."""
     schema = "store_id STRING, product_id STRING, price DOUBLE, snapshot_date DATE"
-    return spark.read.schema(schema).option("header", True).csv(out_dir).select(*PRICE_COLUMNS)
+    return spark.read.schema(schema).options(header=True, escape='"').csv(out_dir).select(*PRICE_COLUMNS)
 
 
 def export_workbooks(extract: DataFrame, out_dir: str, shard_rows: int = SHARD_ROWS) -> DataFrame:

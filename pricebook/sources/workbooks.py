@@ -153,8 +153,6 @@ def read_workbook(path: str, content: bytes) -> pd.DataFrame:
                 i = pos.get(col)
                 return cells[i] if i is not None and i < len(cells) else (None, False)
             store, product, price = cell("sucursal_id"), cell("producto_id"), cell("precio")
-            if store[0] is None and product[0] is None and price[0] is None:
-                continue
             out.append((path, name, index, store[0], product[0], price[0], store[1]))
     return pd.DataFrame(out, columns=[f.name for f in SHEET_ROW_SCHEMA.fields])
 
