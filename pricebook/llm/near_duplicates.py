@@ -6,8 +6,8 @@ connect; its smallest ``doc_id`` is kept.
 
 1. Every text gets minima of ``BANDS * ROWS`` universal hash functions over its
    shingles.  ``ROWS`` minima make a band.  Two texts that are 75 % alike share at
-   least one of the 72 bands with a probability of 0.99997; two that are 36 % alike, as
-   texts with a common passage may be, with one of 0.06.
+   least one of the 96 bands with a probability of 0.99996; two that are 36 % alike, as
+   texts with a common passage may be, with one of 0.03.
 2. Documents with equal sets form a class, and one of them stands for it from
    then on, so thousands of copies cost one comparison.
 3. Texts that share a band are compared with the smallest document that has it,
@@ -35,7 +35,7 @@ from pricebook.llm.storage import stored
 from pricebook.llm.text_arrays import byte_groups, mix, shingles, words
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 72, 7
+BANDS, ROWS = 96, 8
 SIGNED = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 
 
