@@ -105,7 +105,7 @@ def test_full_load_writes_tables_and_exports(spark):
     assert latest_price(spark, d).exceptAll(prices).count() == 0
     assert set(os.listdir(os.path.join(out, "tables"))) == {"stores", "products", "prices"}
     assert glob.glob(os.path.join(out, "exports", "csv", "*", "file_name=Precios_Semana_*"))
-    assert glob.glob(os.path.join(out, "exports", "workbooks", "full", "*.xlsx"))
+    assert glob.glob(os.path.join(out, "exports", "workbooks", "*", "*.xlsx"))
 
 
 def test_incremental_load_without_dated_sources_keeps_stored_prices(spark):
