@@ -34,6 +34,7 @@ WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND price IS NOT NULL AND
 GROUP BY store_id, product_id
 """
 REPLACE_TABLE_SQL = INCREMENTAL_LOAD_SQL
+LOAD_THEN_UPDATE_SQL = INCREMENTAL_LOAD_SQL.replace(sql_stored(), FULL_LOAD_SQL)
 WRITE_OBSERVATIONS_TABLE_SQL = sql_observations()
 EXPORT_SNAPSHOTS_CSV_SQL = f"""
 SELECT snapshot_date, 'Precios_Semana_' || strftime(snapshot_date, '%Y-%m-%d') || '.csv' AS file_name,
@@ -162,6 +163,17 @@ def incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_then_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full load of a data folder, then its incremental folder merged into that
+    table, in one output folder.  The version before the merge stays there."""
+    out = run_folder(spark, "load_then_update")
+    rows, files = tables.snapshot_rows(spark, data_dir), tables.drop_files(spark, data_dir)
+    prices = full_load(
+        spark, rows, files, tables.store_master(spark, data_dir), tables.product_master(spark, data_dir), out
+    )
+    return incremental_load(spark, prices, rows, files, out)
+
+
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merged prices as the new current version of the price table."""
     from pricebook.plans.merge_queries import incremental_upsert

@@ -6,6 +6,7 @@ import pytest
 
 from pricebook.plans import (
     cleaning_queries,
+    coverage_queries,
     dimension_queries,
     loads,
     merge_queries,
@@ -84,6 +85,11 @@ CASES = {
     "create_table": (loads.create_table, loads.CREATE_TABLE_SQL),
     "price_change_summary_by_store": (observation_queries.price_change_summary_by_store,
                                       observation_queries.PRICE_CHANGE_SUMMARY_BY_STORE_SQL),
+    "load_then_update": (loads.load_then_update, loads.LOAD_THEN_UPDATE_SQL),
+    "product_coverage_by_store": (coverage_queries.product_coverage_by_store,
+                                  coverage_queries.PRODUCT_COVERAGE_BY_STORE_SQL),
+    "price_dispersion_by_province": (coverage_queries.price_dispersion_by_province,
+                                     coverage_queries.PRICE_DISPERSION_BY_PROVINCE_SQL),
     "avg_price_per_chain": (dimension_queries.avg_price_per_chain, dimension_queries.AVG_PRICE_PER_CHAIN_SQL),
 }
 
