@@ -13,7 +13,11 @@ connect; its smallest ``doc_id`` is kept.
 3. Texts that share a band are compared with the smallest document that has it,
    on their full sets.  Groups so found are compared with each other wherever a
    band still joins two of them, by a member each.
-4. Components come from alternating large-star and small-star steps.
+4. Where a band holds members of groups that are separate even then, all of them are
+   compared, since a text may be alike to a single member of a large group.  One bit
+   of each minimum tells which pairs cannot be alike; the others are compared on
+   their full sets.
+5. Components come from alternating large-star and small-star steps.
 
 Defined results: words are cut at ASCII white space and lower-cased for A to Z;
 a text of fewer than five words is one shingle; a null text, or one without
@@ -36,7 +40,12 @@ from pricebook.llm.text_arrays import byte_groups, mix, shingles, words
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 96, 8
-SIGNED = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
+SIGNED = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, bits binary"
+# Of two texts that are 75 % alike, an eighth of the bits differ: 96, with a standard
+# deviation of 9.  Pairs with more than six of these above are not alike.
+MOST_BITS_APART = 151
+# Members of a band are compared in blocks of about this many by as many.
+BLOCK_MEMBERS = 1000
 
 
 def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +56,8 @@ def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
 
 
 def sign_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Set size, set digest and band keys of the texts in a batch of ``doc_id, text``."""
+    """Set size, set digest, band keys and a bit of each minimum of the texts in a batch
+    of ``doc_id, text``."""
     factors, offsets = _hash_functions()
     row = 0
     for group in byte_groups(batch.column(1)):
@@ -60,18 +70,21 @@ def sign_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             digests[0, i] = members.sum(dtype=np.uint64)
             digests[1, i] = mix(members ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)
         keys = np.zeros((len(filled), BANDS), np.uint64)
+        bits = np.zeros((len(group), BANDS * ROWS), np.uint8)
         if len(filled):
             short, at = (hashes >> np.uint64(32)).astype(np.uint32), starts[filled]
             for k in range(BANDS * ROWS):
                 smallest = np.minimum.reduceat(short * factors[k] + offsets[k], at)
                 keys[:, k // ROWS] = mix(keys[:, k // ROWS] + smallest + np.uint64(k + 1))
+                bits[filled, k] = (smallest * np.uint32(0x9E3779B1)) >> np.uint32(31)
         ends = np.zeros(len(group) + 1, np.int32)
         ends[filled + 1] = BANDS
         yield pa.record_batch([
             batch.column(0).slice(row, len(group)), pa.array(sizes),
             pa.array(digests[0].view(np.int64)), pa.array(digests[1].view(np.int64)),
             pa.ListArray.from_arrays(np.cumsum(ends, dtype=np.int32), keys.ravel().view(np.int64)),
-        ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            pa.array([row_bits.tobytes() for row_bits in np.packbits(bits, axis=1)], pa.binary()),
+        ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
         row += len(group)
 
 
@@ -125,7 +138,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     first = _links(with_leader.distinct(), compared).checkpoint()
     groups = connected_components(first)
     second = _links(_between_groups(shared, groups), compared)
-    groups = connected_components(first.union(second)).withColumnRenamed("node", "class_id")
+    groups = connected_components(first.union(second))
+    third = _links(_all_between_groups(shared, groups, signed), compared)
+    groups = connected_components(third.union(groups)).withColumnRenamed("node", "class_id")
 
     members = signed.join(classes.drop("bands"), same_set, "left").join(groups, "class_id", "left")
     component = F.coalesce("component", "class_id", "doc_id")
@@ -134,13 +149,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def _with_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    return shared.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
+        "component", F.coalesce("component", "class_id")
+    )
+
+
 def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of different groups that share a band: for each band, one
     member of each group, drawn anew for every band."""
-    grouped = shared.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
-        "component", F.coalesce("component", "class_id")
-    )
-    drawn = grouped.groupBy("band", "component").agg(
+    drawn = _with_groups(shared, groups).groupBy("band", "component").agg(
         F.min_by(F.struct("class_id", "n_shingles"), F.xxhash64("class_id", "band")).alias("member")
     )
 
@@ -151,3 +169,75 @@ def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     # Sets of which one has under 75 % of the other's members cannot be alike.
     close = (4 * F.col("size_a") >= 3 * F.col("size_b")) & (4 * F.col("size_b") >= 3 * F.col("size_a"))
     return side("a").join(side("b"), "band").where((F.col("group_a") > F.col("group_b")) & close).select("a", "b").distinct()
+
+
+def _all_between_groups(shared: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different groups that share a band and may be alike by their bits.
+
+    Of two members of different groups, one at least is outside the band's largest
+    group.  So those outside are compared with all, in blocks of bounded size.
+    """
+    grouped = _with_groups(shared, groups).select("band", "class_id", "component", "n_shingles")
+    bands = grouped.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most")
+    ).where("n > most")
+    slices = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
+    all_slices, outside_slices = slices(F.col("n")), slices(F.col("n") - F.col("most"))
+    drawn = F.xxhash64("class_id")
+    block = lambda row, column, outside: F.struct(
+        row.cast("int").alias("row"), column.cast("int").alias("column"), F.lit(outside).alias("outside")
+    )
+    as_any = F.transform(F.sequence(F.lit(0), outside_slices - 1), lambda i: block(F.pmod(drawn, all_slices), i, False))
+    as_outside = F.when(F.col("component") != F.col("largest"), F.transform(
+        F.sequence(F.lit(0), all_slices - 1), lambda i: block(i, F.pmod(drawn, outside_slices), True)
+    )).otherwise(F.array().cast("array<struct<row:int,column:int,outside:boolean>>"))
+    bits = signed.select(F.col("doc_id").alias("class_id"), "bits")
+    placed = grouped.join(bands, "band").join(bits, "class_id").select(
+        "band", F.explode(F.concat(as_any, as_outside)).alias("block"), "class_id", "component", "n_shingles", "bits"
+    ).select("band", "block.*", "class_id", "component", "n_shingles", "bits")
+    key = ["band", "row", "column"]
+    return placed.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare_blocks, "a bigint, b bigint").distinct()
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that may be alike, from rows sorted by block."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        begins = _block_starts(batch)
+        if held and _block_starts(pa.Table.from_batches([held[-1].slice(held[-1].num_rows - 1), batch.slice(0, 1)])).size == 1:
+            # The first rows continue the block that is held.
+            begins = begins[1:]
+        if len(begins):
+            yield _pairs_of_blocks(pa.Table.from_batches([*held, batch.slice(0, begins[-1])]))
+            held = [batch.slice(begins[-1])]
+        else:
+            held.append(batch)
+    if held:
+        yield _pairs_of_blocks(pa.Table.from_batches(held))
+
+
+def _block_starts(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Where a block begins in rows sorted by block."""
+    new = np.zeros(rows.num_rows, bool)
+    new[:1] = True
+    for name in ("band", "row", "column"):
+        values = rows.column(name).to_numpy(zero_copy_only=False) if isinstance(rows, pa.RecordBatch) else rows[name].to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
+def _pairs_of_blocks(rows: pa.Table) -> pa.RecordBatch:
+    ids, groups, sizes = (rows[name].to_numpy() for name in ("class_id", "component", "n_shingles"))
+    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(ids), BANDS * ROWS // 64)
+    outside, found = rows["outside"].to_numpy(), [np.empty((2, 0), np.int64)]
+    begins = _block_starts(rows)
+    for start, end in zip(begins, [*begins[1:], len(ids)]):
+        others = start + np.flatnonzero(~outside[start:end])
+        for i in start + np.flatnonzero(outside[start:end]):
+            near = others[(groups[others] != groups[i]) & (4 * sizes[others] >= 3 * sizes[i]) & (4 * sizes[i] >= 3 * sizes[others])]
+            near = near[np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64) <= MOST_BITS_APART]
+            found.append(np.stack((np.maximum(ids[near], ids[i]), np.minimum(ids[near], ids[i]))))
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])

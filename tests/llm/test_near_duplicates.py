@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from pricebook.llm import near_duplicates as near_duplicates_module
 from pricebook.llm.components import connected_components
 from pricebook.llm.near_duplicates import near_duplicates
 
@@ -67,6 +68,22 @@ def test_same_groups_as_all_pairs(spark):
     assert got == brute_force(rows)
 
 
+def test_text_alike_to_one_member_of_a_group_only(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_MEMBERS", 7)
+    rng, rows = random.Random(5), []
+    for family in range(8):
+        words = [f"w{family}x{i}" for i in range(400)]
+        places = rng.sample(range(5, 395, 10), 36)
+        copies = [[*words[:at], f"own{at}", *words[at + 1 :]] for at in places[:25]]
+        partner = copies[-1].copy()
+        for at in places[25:]:
+            partner[at] = f"partner{at}"
+        rows += [(len(rows) + i, " ".join(text), "x", "y") for i, text in enumerate([*copies, partner])]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == brute_force(rows)
+    assert sum(kept for *_, kept in got.values()) == 8
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
