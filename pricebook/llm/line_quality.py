@@ -75,18 +75,14 @@ def normalised_lines(text: Column) -> Column:
     return F.filter(F.transform(lines, lambda line: F.btrim(line)), lambda line: line != "")
 
 
-def frequent_lines(documents: DataFrame, least_documents: int, host_share: float) -> DataFrame:
-    """Keys of lines that more documents of their host hold than the limit:
-    ``least_documents`` or ``host_share`` of the host's documents, whichever is more."""
-    hosts = documents.groupBy("source").agg(F.count(F.lit(1)).alias("_host_documents")).withColumnRenamed("source", "_host")
-    limit = F.greatest(F.lit(least_documents), F.col("_host_documents") * host_share)
-    held = documents.join(hosts, F.col("source").eqNullSafe(F.col("_host"))).select(limit.alias("limit"), F.explode(
+def frequent_lines(documents: DataFrame, most_documents: int) -> DataFrame:
+    """Keys of lines that more than ``most_documents`` documents of their host hold,
+    however many the host has."""
+    held = documents.select(F.explode(
         F.array_distinct(F.transform(normalised_lines(F.col("text")), lambda line: line_key(F.col("source"), line)))
     ).alias("line"))
     # Partial counts are made before the shuffle, so a line found everywhere is a row per task.
-    return held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("limit").alias("limit")).where(
-        "n > limit"
-    ).select("line")
+    return held.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_documents).select("line")
 
 
 def line_key(host: Column, line: Column) -> Column:
@@ -95,8 +91,7 @@ def line_key(host: Column, line: Column) -> Column:
 
 def line_quality(
     documents: DataFrame,
-    least_documents: int = 10,
-    host_share: float = 0.01,
+    most_documents: int = 10,
     least_words: int = 10,
     least_share: float = 1 / 3,
 ) -> DataFrame:
@@ -108,7 +103,7 @@ def line_quality(
     least ``least_words`` words and ``least_share`` of all its words remain.
     """
     # Written once: its size is known to the join below, and the texts are not counted twice.
-    frequent = materialise_small(frequent_lines(documents, least_documents, host_share))
+    frequent = materialise_small(frequent_lines(documents, most_documents))
     each = documents.select("doc_id", F.explode(F.transform(
         normalised_lines(F.col("text")),
         lambda line: F.struct(line_key(F.col("source"), line).alias("line"), word_count(line).alias("words")),

@@ -66,5 +66,13 @@ def test_frequent_lines_of_a_host_are_removed(spark):
     assert got[31].base_failed and got[32].base_failed and not got[31].kept
 
 
+def test_limit_does_not_grow_with_the_host(spark):
+    notice = "All rights reserved by nobody in particular here"
+    own = "plain words number {0} that only document {0} of this host holds in {0} places and more"
+    rows = [(i, own.format(i) + ("\n" + notice) * (i < 11), "a", "x") for i in range(2000)]
+    got = {r.doc_id: r for r in line_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i].clean_text == own.format(i) and got[i].kept for i in range(2000))
+
+
 def test_empty_table(spark):
     assert line_quality(spark.createDataFrame([], SCHEMA)).count() == 0
