@@ -35,6 +35,11 @@ SAMPLE_DOCUMENTS = 2000
 MOST_NGRAMS = 50_000
 SLOTS = 1 << 20
 PROBES = 3
+# A language with fewer texts keeps the n-grams that only one of them holds.
+FEW_DOCUMENTS = 100
+# So many texts without an n-gram are added when its rate counts against other languages,
+# so that a language with few texts takes no common n-grams from them.
+DOUBT_DOCUMENTS = 10
 UNKNOWN = "und"
 
 # ASCII letters in lower case and all bytes of longer characters; the rest is a space.
@@ -130,9 +135,13 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     sample = labelled.where(drawn < per_language(lambda n: SAMPLE_DOCUMENTS / n))
     rates = sample.select("lang", F.explode(_distinct_ngrams("text")).alias("gram")).groupBy("gram", "lang").agg(
         F.count(F.lit(1)).alias("n")
-    ).withColumn("rate", F.col("n") / per_language(lambda n: float(min(n, SAMPLE_DOCUMENTS))))
+    ).withColumn("rate", F.col("n") / per_language(lambda n: float(min(n, SAMPLE_DOCUMENTS)))).withColumn(
+        "sure_rate", F.col("n") / per_language(lambda n: float(min(n, SAMPLE_DOCUMENTS) + DOUBT_DOCUMENTS))
+    )
     # An n-gram belongs to each language in which it is nearly as common as anywhere.
-    common = rates.withColumn("most", F.max("rate").over(Window.partitionBy("gram"))).where("n > 1 and rate >= most / 2")
+    typical = F.col("rate") >= F.max("sure_rate").over(Window.partitionBy("gram")) / 2
+    repeated = (F.col("n") > 1) | per_language(lambda n: n < FEW_DOCUMENTS)
+    common = rates.withColumn("typical", typical).where(F.col("typical") & repeated)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("rate"), "gram"))
     rows = common.withColumn("place", place).where(F.col("place") <= MOST_NGRAMS).select("gram", "lang").toPandas()
     found, at = np.unique(rows["gram"].to_numpy(np.int32).view(np.uint32), return_inverse=True)

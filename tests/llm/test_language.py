@@ -38,6 +38,16 @@ def test_held_out_texts_and_odd_texts(spark):
     assert found[1005][0] == "xa"
 
 
+def test_language_with_a_single_text(spark):
+    rare = "ქართული ენა არის ძალიან ლამაზი და ძველი"
+    latin = "vuxo pelq zimro hajfe wocku"
+    learned = [*corpus(600, 1), (1000, rare, "xd", None, 0), (1001, latin, "xe", None, 0)]
+    rows = spark.createDataFrame(learned, SCHEMA)
+    found = rows.withColumn("found", identify(F.col("text"), learn_languages(rows))).collect()
+    assert all(row.found.lang == row.lang and row.found.score > 0.9 for row in found if row.doc_id >= 1000)
+    assert np.mean([row.found.lang == row.lang for row in found]) > 0.97
+
+
 def test_nothing_learned(spark):
     model = learn_languages(spark.createDataFrame([], SCHEMA))
     rows = spark.createDataFrame([(1, "some text", None, None, 0)], SCHEMA)
