@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pricebook.llm.storage import stored
 from pricebook.llm.text_arrays import byte_groups, mix, words
 
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.4
 BLOCK_CHARS = 16 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -54,15 +54,28 @@ def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return grams, starts
 
 
+def _planes(values: np.ndarray, size: int) -> bytes:
+    """The low ``size`` bytes of integers, all first bytes before all second ones: small
+    numbers leave long runs of zeros, which Spark's compression takes out."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+
+
+def _from_planes(packed: bytes, size: int) -> np.ndarray:
+    wide = np.zeros((len(packed) // size, 8), np.uint8)
+    wide[:, :size] = np.frombuffer(packed, np.uint8).reshape(size, -1).T
+    return wide.view("<u8").ravel()
+
+
 def _count_block(bits: int) -> Callable[[pa.Table], pa.Table]:
     """Counts the n-grams of a block, as a row for each of the 2 ** bits partitions."""
     def count(block: pa.Table) -> pa.Table:
         keys, counts = np.unique(_grams(block["text"])[0], return_counts=True)
         parts = np.arange((1 << bits) + 1).astype(object) << (64 - bits)
         ends = np.searchsorted(keys, np.array(parts[:-1], np.uint64)).tolist() + [len(keys)]
-        short = ((keys << np.uint64(bits)) >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+        short = (keys << np.uint64(bits)) >> np.uint64(16)
+        # Keys are in order, so the steps between them are small.
         rows = [
-            (part, short[start:end].tobytes(), counts[start:end].astype("<u4").tobytes())
+            (part, _planes(np.diff(short[start:end], prepend=np.uint64(0)), 6), _planes(counts[start:end], 4))
             for part, (start, end) in enumerate(zip(ends[:-1], ends[1:])) if end > start
         ]
         columns = list(zip(*rows)) or [(), (), ()]
@@ -76,14 +89,12 @@ def _count_block(bits: int) -> Callable[[pa.Table], pa.Table]:
 def _add_up(rows: pa.Table) -> pa.Table:
     """For each block's n-grams in one partition, their totals over all blocks."""
     packed, counts = rows["keys"].to_pylist(), rows["counts"].to_pylist()
-    wide = np.zeros((sum(map(len, packed)) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 6)
-    _, which = np.unique(wide.view("<u8").ravel(), return_inverse=True)
-    totals = np.bincount(which, np.frombuffer(b"".join(counts), "<u4"))[which].astype("<f4")
+    _, which = np.unique(np.concatenate([np.cumsum(_from_planes(keys, 6), dtype=np.uint64) for keys in packed]), return_inverse=True)
+    totals = np.bincount(which, np.concatenate([_from_planes(n, 4) for n in counts]))[which].astype(np.uint64)
     ends = np.cumsum([0, *(len(keys) // 6 for keys in packed)]).tolist()
     return pa.table({
         "block": rows["block"], "part": rows["part"],
-        "totals": pa.array([totals[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+        "totals": pa.array([_planes(totals[a:b], 5) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
     })
 
 
@@ -92,7 +103,8 @@ def _score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
     grams, starts = _grams(block["text"])
     keys, which = np.unique(grams, return_inverse=True)
     which = which.reshape(grams.shape)
-    totals = np.frombuffer(b"".join(answers.sort_by("part")["totals"].to_pylist()), "<f4").astype(float)
+    parts = answers.sort_by("part")["totals"].to_pylist()
+    totals = np.concatenate([np.empty(0), *(_from_planes(part, 5) for part in parts)]).astype(float)
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     _, same, own = np.unique(which + owner * len(keys), return_inverse=True, return_counts=True)
     others = np.where(grams == 0, 0, totals[which] - own[same.reshape(grams.shape)]) if len(owner) else np.zeros(grams.shape)

@@ -51,6 +51,13 @@ def test_same_scores_as_counters(spark, monkeypatch, block_chars):
         assert (got[i].mean_log_score is None) == (n == 0)
 
 
+def test_usual_pairs_in_an_unusual_order_score_lower(spark):
+    texts = ["a b c"] * 20 + ["d b e"] * 20 + ["a b e"]
+    rows = [(i, text, "x", "y") for i, text in enumerate(texts)]
+    got = {r.doc_id: r.log_score for r in score_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[40] < got[20] - 0.5
+
+
 def test_empty_table_and_null_ids(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = spark.createDataFrame([(None, "a b", "", ""), (None, "a b", "", ""), (None, None, "", "")], SCHEMA)
