@@ -2,8 +2,10 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow rules
 (:data:`PATTERNS`, :func:`_valid`).  What else identifies someone, such as access
-tokens and account numbers, has no fixed form.  For that, every run of letters and
-digits that could be such a *code* is a candidate:
+tokens and account numbers, has no fixed form.  For that, everything that could be such
+a *code* is a candidate: runs of letters and digits, groups of them as account numbers
+are printed, and whatever follows a word that announces personal codes and a colon or
+equals sign (without one, it is mostly prose, as in "key findings"):
 
 1. Three labelers vote on it or abstain: its shape, a gazetteer of words that
    announce personal codes or harmless ones, and the characters around it.
@@ -40,14 +42,21 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CODE = "code"
-_CODE_PATTERN = r"[A-Za-z0-9_+/=-](?<![A-Za-z0-9_+/=-]{2})(?:(?<=[0-9])|(?=[A-Za-z_+/=-]*+[0-9]))[A-Za-z0-9_+/=-]{6,}+"
+_RUN = r"[A-Za-z0-9_+/=-](?<![A-Za-z0-9_+/=-]{2})(?:(?<=[0-9])|(?=[A-Za-z_+/=-]*+[0-9]))[A-Za-z0-9_+/=-]{6,}+"
 # A text without a match of this holds none of the kind.
-_NEEDED = {"email": "@", "phone": "[+]", "ip": "[0-9][.][0-9]", "card": "[0-9][0-9 -]{14}", CODE: "[0-9]"}
+_NEEDED = {"email": "@", "phone": "[+]", "ip": "[0-9][.][0-9]", "card": "[0-9][0-9 -]{14}"}
 # Words before a code, in the languages of the corpus, that announce a personal one.
 PERSONAL_WORDS = (
     "token", "secret", "password", "passwort", "clave", "key", "account", "konto", "cuenta", "compte", "iban", "passport",
     "phone", "telefon", "mobile", "fax",
 )
+# Groups of three or four capital letters and digits, of which the last may be shorter.
+_GROUPED = r"(?<![A-Za-z0-9_+/=-])(?=[A-Z]{0,3}[0-9])(?:[A-Z0-9]{4}(?:\x20[A-Z0-9]{4}){2,}+(?:\x20[A-Z0-9]{1,3})?+|[A-Z0-9]{3}(?:\x20[A-Z0-9]{3}){2,}+)(?![A-Za-z0-9_+/=-])"
+_ANNOUNCED = (
+    r"[^\s\"'<>,;:=](?<=\W.)(?<=\b(?i:" + "|".join(PERSONAL_WORDS) + r")\W?[:=]\W{0,2}.)[^\s\"'<>,;]{2,}[^\s\"'<>,;.:!?)\]]"
+)
+_CODE_PATTERN = f"{_GROUPED}|{_ANNOUNCED}|{_RUN}"
+_NEEDED[CODE] = rf"[0-9]|\b(?i:{'|'.join(PERSONAL_WORDS)})\W?[:=]"
 # Words that announce a code that identifies no person.
 PUBLIC_WORDS = ("version", "volume", "page", "seite", "isbn", "issn", "doi", "section", "number", "commit", "year")
 LABELERS = ("shape", "gazetteer", "context")
@@ -124,7 +133,7 @@ def _announced(words: tuple[str, ...], before: Column) -> Column:
 
 def _votes(code: Column) -> dict[str, Column]:
     """Each labeler's vote: 1 for personal, -1 for not, 0 for neither."""
-    value, before = code["value"], code["before"]
+    value, before = F.replace(code["value"], F.lit(" "), F.lit("")), code["before"]
     mixed = value.rlike("[A-Za-z]")
     return {
         "shape": F.when(F.length(value) < 10, -1).when((mixed & (F.length(value) >= 20)) | (~mixed & (F.length(value) >= 12)), 1),
@@ -138,9 +147,11 @@ def _features(code: Column) -> dict[str, Column]:
         return F.when(character.rlike(r"\p{L}"), "letter").when(character.rlike("[0-9]"), "digit").when(
             character.rlike("[\"']"), "quote").when(character.rlike(r"\s"), "space").when(character == "", "none").otherwise("sign")
 
-    value = code["value"]
+    value = F.replace(code["value"], F.lit(" "), F.lit(""))
+    letters = F.when(value.rlike("^[0-9]+$"), "no").when(~value.rlike("[0-9]"), "only").when(
+        value.rlike("^[0-9a-f]+$"), "hex").otherwise("any")
     return {
-        "letters": F.when(value.rlike("^[0-9]+$"), "no").when(value.rlike("^[0-9a-f]+$"), "hex").otherwise("any"),
+        "letters": F.when(code["value"].contains(" "), F.concat(letters, F.lit(" grouped"))).otherwise(letters),
         "size": F.least(F.floor(F.length(value) / 4), F.lit(12)).cast("string"),
         "before": kind_of(F.right(F.rtrim(code["before"]), F.lit(1))),
         "after": kind_of(code["after"]),

@@ -77,6 +77,21 @@ def test_tokens_are_learned_and_plain_codes_left_alone(spark):
             assert row.clean == row.text and not row.spans
 
 
+def test_grouped_codes_and_announced_words(spark):
+    # Account numbers and passwords are made up for the test.
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    word = lambda: "".join(rng.choice("bcdfgaeiou") for _ in range(rng.randint(8, 11)))
+    texts = [f"pay to IBAN: DE{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(4)} {digits(2)} by Monday" for _ in range(60)]
+    texts += [f"log in with password: {word()} and go on" for _ in range(60)]
+    texts += [f"the key {word()} of page {rng.randint(1, 99)} and version 2024-0{rng.randint(1, 9)} in plain prose" for _ in range(120)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = find_personal_data(rows, learn_codes(rows)).withColumn("clean", redact(F.col("text"), F.col("spans"))).collect()
+    for row in found:
+        expected = "pay to IBAN: <code> by Monday" if row.doc_id < 60 else "log in with password: <code> and go on"
+        assert row.clean == (expected if row.doc_id < 120 else row.text)
+
+
 def test_redaction_of_overlapping_spans(spark):
     rows = spark.createDataFrame([("0123456789", [("b", 3, 6), ("a", 1, 4), ("c", 9, 10)])], "text string, spans array<struct<kind:string,start:int,end:int>>")
     assert rows.select(redact(F.col("text"), F.col("spans")).alias("t")).first().t == "0<a>678<c>"
