@@ -17,9 +17,11 @@ from pricebook.llm.language import identify, learn_languages
 from pricebook.llm.language_model import score_documents
 from pricebook.llm.line_quality import line_quality
 from pricebook.llm.near_duplicates import near_duplicates
+from pricebook.llm.neighbour_search import nearest
 from pricebook.llm.personal_data import PATTERNS, count_of, find_personal_data, learn_codes, span_list
 from pricebook.llm.source_mix import mix_documents
 from pricebook.llm.token_counts import UnigramVocabulary, token_count
+from pricebook.llm.whitening import whitened_embeddings
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +94,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document's words are, given all other documents."""
     return score_documents(documents(spark, data_dir))
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings table: ``vec_id, embedding, label``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitened_embeddings(embeddings(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one."""
+    return nearest(embeddings(spark, data_dir), F.col("vec_id") % 20 == 0)
