@@ -222,14 +222,17 @@ def _worker_words(merges: int) -> dict[str, bytes]:
 
 
 def encode(text: Column, vocabulary: BytePairVocabulary) -> Column:
-    """Token ids of ``text``, packed as little-endian unsigned 32-bit integers."""
+    """Token ids of ``text``, packed as little-endian unsigned 32-bit integers.
+
+    Marked as non-deterministic, which keeps Spark from encoding anew for every use.
+    """
     merges = hash((vocabulary.keys.tobytes(), vocabulary.ranks.tobytes()))
 
     @F.arrow_udf("binary")
     def encode_batch(texts: pa.Array) -> pa.Array:
         return pa.array(encode_texts(texts.to_pylist(), vocabulary, _worker_words(merges)), pa.binary())
 
-    return encode_batch(text)
+    return encode_batch.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: BytePairVocabulary) -> Column:

@@ -48,3 +48,10 @@ def test_columns_round_trip(spark):
     for row in encoded.select("*", bpe.decode("ids", VOCABULARY).alias("back")).collect():
         assert row.back == (row.text or "")
         assert np.frombuffer(row.ids, "<u4").tolist() == LIBRARY.encode(row.text or "", add_special_tokens=False).ids
+
+
+def test_texts_are_encoded_once(spark):
+    rows = spark.createDataFrame([("made up",)], "text string").select(bpe.encode("text", VOCABULARY).alias("ids"))
+    plan = rows.select("ids", bpe.decode("ids", VOCABULARY).alias("back"))._jdf.queryExecution().executedPlan().toString()
+    evaluated = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert sum(line.count("encode_batch(") for line in evaluated) == 1
