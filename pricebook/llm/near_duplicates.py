@@ -16,7 +16,8 @@ connect; its smallest ``doc_id`` is kept.
 4. Where a band holds members of groups that are separate even then, all of them are
    compared, since a text may be alike to a single member of a large group.  One bit
    of each minimum tells which pairs cannot be alike; the others are compared on
-   their full sets.
+   their full sets.  This happens in blocks of bounded size, which each text enters
+   once for all of its partners there, and only links leave a block.
 5. Components come from alternating large-star and small-star steps.
 
 Defined results: words are cut at ASCII white space and lower-cased for A to Z;
@@ -26,7 +27,7 @@ words, is empty and linked with nothing.  Only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,10 @@ SIGNED = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands ar
 # Of two texts that are 75 % alike, an eighth of the bits differ: 96, with a standard
 # deviation of 9.  Pairs with more than six of these above are not alike.
 MOST_BITS_APART = 151
-# Members of a band are compared in blocks of about this many by as many.
-BLOCK_MEMBERS = 1000
+# Members of a band are compared in blocks of about this many by as many.  A text counts
+# once more for every so many shingles.
+BLOCK_MEMBERS, SHINGLES_EACH = 1000, 2000
+BLOCK = ["band", "row", "column"]
 
 
 def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
@@ -93,24 +96,29 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sign_batch(batch)
 
 
+def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The full shingle set of each text, sorted."""
+    for group in byte_groups(texts):
+        hashes, starts = shingles(words(group), SHINGLE_WORDS)
+        for start, end in zip(starts[:-1], starts[1:]):
+            yield np.unique(hashes[start:end])
+
+
+def _alike_to(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of ``others`` are at least 75 % alike to the set ``one``."""
+    sizes = np.array([len(other) for other in others])
+    if not len(one) or not sizes.sum():
+        return np.zeros(len(others), bool)
+    values = np.concatenate(others)
+    shared = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    common = np.bincount(np.repeat(np.arange(len(others)), sizes), shared, len(others)).astype(np.int64)
+    return (sizes > 0) & (100 * common >= 75 * (len(one) + sizes - common))
+
+
 @F.arrow_udf(BooleanType())
 def alike(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether two texts' full shingle sets are at least 75 % alike."""
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for group in byte_groups(texts):
-            hashes, starts = shingles(words(group), SHINGLE_WORDS)
-            for start, end in zip(starts[:-1], starts[1:]):
-                yield np.unique(hashes[start:end])
-
-    def linked(a: np.ndarray, b: np.ndarray) -> bool:
-        if not len(a) or not len(b):
-            return False
-        both = np.concatenate((a, b))
-        both.sort()
-        common = int((both[1:] == both[:-1]).sum())
-        return 100 * common >= 75 * (len(a) + len(b) - common)
-
-    return pa.array([linked(a, b) for a, b in zip(sets(left), sets(right))], pa.bool_())
+    return pa.array([bool(_alike_to(a, [b])[0]) for a, b in zip(_sets(left), _sets(right))], pa.bool_())
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -139,7 +147,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = connected_components(first)
     second = _links(_between_groups(shared, groups), compared)
     groups = connected_components(first.union(second))
-    third = _links(_all_between_groups(shared, groups, signed), compared)
+    third = _links_in_blocks(_all_between_groups(shared, groups, signed), compared)
     groups = connected_components(third.union(groups)).withColumnRenamed("node", "class_id")
 
     members = signed.join(classes.drop("bands"), same_set, "left").join(groups, "class_id", "left")
@@ -172,72 +180,89 @@ def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _all_between_groups(shared: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different groups that share a band and may be alike by their bits.
+    """Pairs ``a, b`` of different groups that share a band and may be alike by their bits,
+    and one ``block`` that both are in.
 
     Of two members of different groups, one at least is outside the band's largest
     group.  So those outside are compared with all, in blocks of bounded size.
     """
     grouped = _with_groups(shared, groups).select("band", "class_id", "component", "n_shingles")
-    bands = grouped.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+    weight = 1 + F.floor(F.col("n_shingles") / SHINGLES_EACH)
+    bands = grouped.groupBy("band", "component").agg(F.sum(weight).alias("n")).groupBy("band").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most")
     ).where("n > most")
     slices = lambda n: F.ceil(n / BLOCK_MEMBERS).cast("int")
     all_slices, outside_slices = slices(F.col("n")), slices(F.col("n") - F.col("most"))
-    drawn = F.xxhash64("class_id")
+    drawn, in_largest = F.xxhash64("class_id"), F.col("component") == F.col("largest")
     block = lambda row, column, outside: F.struct(
         row.cast("int").alias("row"), column.cast("int").alias("column"), F.lit(outside).alias("outside")
     )
     as_any = F.transform(F.sequence(F.lit(0), outside_slices - 1), lambda i: block(F.pmod(drawn, all_slices), i, False))
-    as_outside = F.when(F.col("component") != F.col("largest"), F.transform(
+    as_outside = F.when(~in_largest, F.transform(
         F.sequence(F.lit(0), all_slices - 1), lambda i: block(i, F.pmod(drawn, outside_slices), True)
     )).otherwise(F.array().cast("array<struct<row:int,column:int,outside:boolean>>"))
     bits = signed.select(F.col("doc_id").alias("class_id"), "bits")
     placed = grouped.join(bands, "band").join(bits, "class_id").select(
-        "band", F.explode(F.concat(as_any, as_outside)).alias("block"), "class_id", "component", "n_shingles", "bits"
-    ).select("band", "block.*", "class_id", "component", "n_shingles", "bits")
-    key = ["band", "row", "column"]
-    return placed.repartition(*key).sortWithinPartitions(*key).mapInArrow(_compare_blocks, "a bigint, b bigint").distinct()
-
-
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs that may be alike, from rows sorted by block."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        begins = _block_starts(batch)
-        if held and _block_starts(pa.Table.from_batches([held[-1].slice(held[-1].num_rows - 1), batch.slice(0, 1)])).size == 1:
-            # The first rows continue the block that is held.
-            begins = begins[1:]
-        if len(begins):
-            yield _pairs_of_blocks(pa.Table.from_batches([*held, batch.slice(0, begins[-1])]))
-            held = [batch.slice(begins[-1])]
-        else:
-            held.append(batch)
-    if held:
-        yield _pairs_of_blocks(pa.Table.from_batches(held))
-
-
-def _block_starts(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Where a block begins in rows sorted by block."""
-    new = np.zeros(rows.num_rows, bool)
-    new[:1] = True
-    for name in ("band", "row", "column"):
-        values = rows.column(name).to_numpy(zero_copy_only=False) if isinstance(rows, pa.RecordBatch) else rows[name].to_numpy()
-        new[1:] |= values[1:] != values[:-1]
-    return np.flatnonzero(new)
-
-
-def _pairs_of_blocks(rows: pa.Table) -> pa.RecordBatch:
+        "band", F.explode(F.concat(as_any, as_outside)).alias("block"), "class_id", "component", "n_shingles", "bits",
+        in_largest.alias("in_largest"),
+    ).select("band", "block.*", "class_id", "component", "n_shingles", "bits", "in_largest")
+    pairs = placed.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(
+        _in_blocks(_pairs_of_block), "a bigint, b bigint, band bigint, row int, column int"
+    )
+    return pairs.groupBy("a", "b").agg(F.min(F.struct(*BLOCK)).alias("block"))
+
+
+def _links_in_blocks(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose texts are alike, compared where ``pairs`` places them."""
+    partners = pairs.groupBy("block", F.col("a").alias("doc_id")).agg(F.collect_list("b").alias("partners"))
+    others = pairs.groupBy("block", F.col("b").alias("doc_id")).agg(F.array().cast("array<bigint>").alias("partners"))
+    placed = partners.union(others).join(texts, "doc_id").select("block.*", "doc_id", "partners", "text")
+    return placed.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(_in_blocks(_links_of_block), "a bigint, b bigint")
+
+
+def _in_blocks(function: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``function`` to the rows of one block after another; rows come sorted by block."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current = [], None
+        for batch in batches:
+            keys = np.stack([batch.column(name).to_numpy().astype(np.int64) for name in BLOCK], axis=1)
+            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1))) if len(keys) else []
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                key = tuple(keys[start])
+                if held and key != current:
+                    yield function(pa.Table.from_batches(held))
+                    held = []
+                held.append(batch.slice(start, end - start))
+                current = key
+        if held:
+            yield function(pa.Table.from_batches(held))
+
+    return apply
+
+
+def _pairs_of_block(rows: pa.Table) -> pa.RecordBatch:
+    """Pairs that may be alike, each once in a band: a member outside the largest group
+    with one inside it or with one of a smaller id."""
     ids, groups, sizes = (rows[name].to_numpy() for name in ("class_id", "component", "n_shingles"))
     bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(ids), BANDS * ROWS // 64)
-    outside, found = rows["outside"].to_numpy(), [np.empty((2, 0), np.int64)]
-    begins = _block_starts(rows)
-    for start, end in zip(begins, [*begins[1:], len(ids)]):
-        others = start + np.flatnonzero(~outside[start:end])
-        for i in start + np.flatnonzero(outside[start:end]):
-            near = others[(groups[others] != groups[i]) & (4 * sizes[others] >= 3 * sizes[i]) & (4 * sizes[i] >= 3 * sizes[others])]
-            near = near[np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64) <= MOST_BITS_APART]
-            found.append(np.stack((np.maximum(ids[near], ids[i]), np.minimum(ids[near], ids[i]))))
-    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+    outside, in_largest = rows["outside"].to_numpy(), rows["in_largest"].to_numpy()
+    others, a, b = np.flatnonzero(~outside), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for i in np.flatnonzero(outside):
+        near = others[(groups[others] != groups[i]) & (in_largest[others] | (ids[others] < ids[i]))]
+        near = near[(4 * sizes[near] >= 3 * sizes[i]) & (4 * sizes[i] >= 3 * sizes[near])]
+        near = near[np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64) <= MOST_BITS_APART]
+        a.append(np.maximum(ids[near], ids[i]))
+        b.append(np.minimum(ids[near], ids[i]))
+    a, b = np.concatenate(a), np.concatenate(b)
+    block = [pa.repeat(rows[name][0], len(a)) for name in BLOCK]
+    return pa.record_batch([pa.array(a), pa.array(b), *block], names=["a", "b", *BLOCK])
+
+
+def _links_of_block(rows: pa.Table) -> pa.RecordBatch:
+    """The pairs of a block whose full sets are alike."""
+    ids, partners = rows["doc_id"].to_pylist(), rows["partners"].to_pylist()
+    sets = dict(zip(ids, (members for chunk in rows["text"].chunks for members in _sets(chunk))))
+    links = [(a, b) for a, near in zip(ids, partners) if near
+             for b, linked in zip(near, _alike_to(sets[a], [sets[b] for b in near])) if linked]
+    a, b = zip(*links) if links else ((), ())
+    return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
