@@ -2,7 +2,7 @@
 
 :func:`text_measures` counts words, symbols, repeated lines and repeated
 passages of each text.  :func:`line_quality` adds what no single text shows:
-boilerplate.  It counts in how many documents of a host (``source``) each
+boilerplate.  It counts in how many different texts of a host (``source``) each
 normalised line occurs, takes lines above the limit out of the texts, and
 rejects documents of which too little is left.
 
@@ -76,13 +76,13 @@ def normalised_lines(text: Column) -> Column:
 
 
 def frequent_lines(documents: DataFrame, most_documents: int) -> DataFrame:
-    """Keys of lines that more than ``most_documents`` documents of their host hold,
-    however many the host has."""
-    held = documents.select(F.explode(
+    """Keys of lines that more than ``most_documents`` different documents of their host
+    hold, however many the host has.  Copies of a text count as one."""
+    held = documents.select(F.xxhash64("text").alias("copy_of"), F.explode(
         F.array_distinct(F.transform(normalised_lines(F.col("text")), lambda line: line_key(F.col("source"), line)))
     ).alias("line"))
-    # Partial counts are made before the shuffle, so a line found everywhere is a row per task.
-    return held.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_documents).select("line")
+    # Lines are dealt by text as well before they are counted, so a line found everywhere is spread.
+    return held.groupBy("line").agg(F.countDistinct("copy_of").alias("n")).where(F.col("n") > most_documents).select("line")
 
 
 def line_key(host: Column, line: Column) -> Column:

@@ -74,5 +74,12 @@ def test_limit_does_not_grow_with_the_host(spark):
     assert all(got[i].clean_text == own.format(i) and got[i].kept for i in range(2000))
 
 
+def test_copies_of_a_document_do_not_make_its_lines_frequent(spark):
+    text = "plain words that only this document of its host holds\nand a second line of it with more words"
+    for copies in (10, 11, 300):
+        rows = [(i, text, "a", "x") for i in range(copies)]
+        assert all(r.kept and r.clean_text == text for r in line_quality(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
 def test_empty_table(spark):
     assert line_quality(spark.createDataFrame([], SCHEMA)).count() == 0
