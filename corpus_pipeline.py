@@ -6,7 +6,8 @@ the last adds the tokens.  :func:`run` applies them and writes every result to t
 session's checkpoint folder, so a lost executor costs one step at most.
 
 Null texts leave with the first step, as no language can be told; columns other than
-``doc_id``, ``text``, ``source`` and ``n_chars`` pass through unchanged.
+``doc_id``, ``text``, ``source`` and ``n_chars`` pass through unchanged, whatever their
+names, but for ``ids`` and ``n_tokens``, which the last step sets.
 """
 
 from __future__ import annotations
@@ -30,23 +31,25 @@ SHORT_TEXT = 20
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents in none of the languages that the labelled ones teach."""
-    found = docs.withColumn("_found", identify(F.col("text"), learn_languages(docs)))
-    known = (F.col("_found.score") >= LEAST_KNOWN) | (F.length("text") < SHORT_TEXT)
-    return found.where((F.col("_found.lang") != UNKNOWN) & known).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))
+    found = rows.withColumn("found", identify(F.col("row.text"), learn_languages(docs)))
+    known = (F.col("found.score") >= LEAST_KNOWN) | (F.length("row.text") < SHORT_TEXT)
+    return found.where((F.col("found.lang") != UNKNOWN) & known).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("id"))
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("id")), "left_semi").select("row.*")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind in angle brackets."""
-    found = find_personal_data(docs, learn_codes(docs))
-    return found.withColumn("text", redact(F.col("text"), F.col("spans"))).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    ).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    clean = find_personal_data(rows, learn_codes(docs)).select("row", redact(F.col("text"), F.col("spans")).alias("clean"))
+    changed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("bigint")}
+    return clean.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -240,11 +240,12 @@ def learn_codes(documents: DataFrame) -> CodeClassifier:
 
 def find_personal_data(documents: DataFrame, codes: CodeClassifier) -> DataFrame:
     """``documents`` with ``base_spans`` (the four kinds) and ``spans`` (all), arrays of
-    ``kind, start, end`` by kind, then place."""
+    ``kind, start, end`` by kind, then place.  They replace columns of these names."""
     found = _labelled(CODE, F.filter("_codes", codes.accepts))
-    return _with_candidates(documents).withColumn("spans", F.concat("_base", found)).withColumnRenamed(
-        "_base", "base_spans"
-    ).drop("_codes")
+    others = [F.col("row")[name].alias(name) for name in documents.columns if name not in ("base_spans", "spans")]
+    return _with_candidates(documents.select(F.struct("*").alias("row"), "text")).select(
+        *others, F.col("_base").alias("base_spans"), F.concat("_base", found).alias("spans")
+    )
 
 
 def span_list(spans: Column) -> Column:

@@ -18,7 +18,7 @@ from pricebook.llm.language_model import score_documents
 from pricebook.llm.line_quality import line_quality
 from pricebook.llm.near_duplicates import near_duplicates
 from pricebook.llm.neighbour_search import nearest
-from pricebook.llm.personal_data import PATTERNS, count_of, find_personal_data, learn_codes, span_list
+from pricebook.llm.personal_data import CODE, PATTERNS, count_of, find_personal_data, learn_codes, span_list
 from pricebook.llm.source_mix import mix_documents
 from pricebook.llm.token_counts import UnigramVocabulary, token_count
 from pricebook.llm.whitening import whitened_embeddings
@@ -81,13 +81,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds personal data: counts, a digest of the spans of the
-    four fixed kinds, and all spans."""
+    """Where each document holds personal data: counts by kind, learned codes among them,
+    a digest of the spans of the four fixed kinds, and all spans."""
     docs = documents(spark, data_dir)
     found = find_personal_data(docs.select("doc_id", "text"), learn_codes(docs))
     counts = [count_of(kind, F.col("base_spans")).alias(f"n_{kind}") for kind in PATTERNS]
     return found.select(
-        "doc_id", *counts, F.sha2(span_list(F.col("base_spans")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
+        "doc_id", *counts, F.sha2(span_list(F.col("base_spans")), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"), count_of(CODE, F.col("spans")).alias("n_code"),
     )
 
 

@@ -127,10 +127,7 @@ def mix_documents(documents: DataFrame, most_copies: int = 3, weights: tuple[int
 
 def repeat_documents(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     """``documents`` with every row as often as ``mixed`` takes it."""
-    taken = mixed.where("copies > 0").select(
-        F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return documents.join(taken, same).withColumn(
-        "_copies", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))
-    ).drop("_doc_id", "_source", "_copies")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").alias("from"))
+    taken = mixed.where("copies > 0").select("doc_id", "source", "copies")
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & F.col("from").eqNullSafe(F.col("source"))
+    return rows.join(taken, same).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
