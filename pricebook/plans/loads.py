@@ -92,7 +92,8 @@ def write_workbooks(prices: DataFrame, out_dir: str, cap: int = analytics.WORKBO
 
 
 def full_load(spark: SparkSession, rows: DataFrame, files: DataFrame, store_master: DataFrame,
-              product_master: DataFrame, out_root: str, same_date: str = "replace") -> DataFrame:
+              product_master: DataFrame, out_root: str, same_date: str = "replace",
+              folder: str = FULL_LOAD_FOLDER) -> DataFrame:
     """Rebuild stores, products and prices from the full-load folder.
 
     Fails before writing anything when the folder has no dated source.  The
@@ -102,9 +103,9 @@ def full_load(spark: SparkSession, rows: DataFrame, files: DataFrame, store_mast
     price table.
     """
     layout = Layout(out_root.rstrip("/"))
-    ing = ingest(rows, files, FULL_LOAD_FOLDER, same_date)
+    ing = ingest(rows, files, folder, same_date)
     if ing.kept.limit(1).count() == 0:
-        raise EmptyFolderError(f"no dated price source in {FULL_LOAD_FOLDER}")
+        raise EmptyFolderError(f"no dated price source in {folder}")
     observations = write_by_date(ing.observations, layout.observations)
     VersionedTable(spark, layout.table("stores")).replace(load_dimension(store_master, STORE_KEY), "stores")
     VersionedTable(spark, layout.table("products")).replace(load_dimension(product_master, PRODUCT_KEY), "products")

@@ -1,78 +1,144 @@
-"""Read every price file under a drop root into raw price rows.
-
-The result has the raw-row columns that :func:`pricebook.operators.ingest.ingest`
-consumes: source_path, sheet_name, sheet_index, landed_at, sucursal_id,
-producto_id, precio, extra and store_is_date.  Each format goes through its
-own reader: delimited text grouped by dialect, JSON documents by layout,
-workbooks one task per file.  The file profiles are metadata (one row per
-file) and are collected to plan the scans, as Spark itself lists files to
-plan any scan.
+"""Read a folder of price files as they were delivered, damaged ones among them.
+
+Every file is judged by itself: it gives either rows or the finding that it cannot be
+read, and never affects another file.  :func:`read_drop_folder` returns the raw rows
+that :func:`pricebook.operators.ingest.ingest` takes, and a listing of the files with
+what was found.  Only readable files should compete for a date, so pass on the listing's
+``readable`` rows.
+
+* Delimited text: one scan finds each file's opening line, its last one and whether all
+  of its lines are valid UTF-8.  From that follow charset, delimiter, header and an
+  unlabelled leading index.  Files of one dialect are then one CSV scan.
+* JSON: a document is read whole, by one task.
+* Workbooks: one task for each, whose result is written once.
 """
 
 from __future__ import annotations
 
+import csv
+import zipfile
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+from xml.etree.ElementTree import ParseError
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pricebook.operators.ingest import file_format
-from pricebook.sources.json_files import read_json_prices
-from pricebook.sources.manifest import detect_delimiter, detect_encoding, list_drop_root
-from pricebook.sources.text import DESCRIPTION_COLUMN, PRICE_FIELDS, Dialect, read_delimited_prices
-from pricebook.sources.workbooks import scan_workbook_sheets
+from pricebook.operators.ingest import file_format, in_folder, normalise_folder
+from pricebook.operators.joins import materialise_small
+from pricebook.sources.json_files import is_complete_document, rows_of_document
+from pricebook.sources.manifest import BYTE_ORDER_MARKS
+from pricebook.sources.text import DESCRIPTION_COLUMN, PRICE_FIELDS, Dialect, literal_path, read_delimited_prices, relative_source
+from pricebook.sources.workbooks import SHEET_ROW_SCHEMA, read_workbook, sheet_names
 
-RAW_COLUMNS = ["source_path", "sheet_name", "sheet_index", "landed_at", "sucursal_id", "producto_id",
-               "precio", "extra", "store_is_date"]
+RAW_SCHEMA = ("source_path string, sheet_name string, sheet_index int, sucursal_id string, producto_id string, "
+              "precio string, extra string, store_is_date boolean")
+_BOOK_SCHEMA = T.StructType([*SHEET_ROW_SCHEMA.fields, T.StructField("sheets", T.ArrayType(T.StringType())),
+                             T.StructField("is_row", T.BooleanType())])
+_DAMAGED_BOOK = (zipfile.BadZipFile, zlib.error, ParseError, KeyError, ValueError, IndexError, EOFError, NotImplementedError)
 
 
-def _flat(df: DataFrame, extra) -> DataFrame:
-    return df.select(
-        "source_path",
-        F.lit(None).cast("string").alias("sheet_name"),
-        F.lit(None).cast("int").alias("sheet_index"),
-        *PRICE_FIELDS,
-        extra.alias("extra"),
-        F.lit(False).alias("store_is_date"),
-    )
+@dataclass(frozen=True)
+class DropFolder:
+    """``rows``: raw rows of all readable files.  ``files``: ``path, length, modified,
+    format, readable, sheet_names`` of every file directly in the folder."""
 
+    rows: DataFrame
+    files: DataFrame
 
-def read_drop_root(spark: SparkSession, root: str, listing: DataFrame | None = None) -> DataFrame:
-    """Raw price rows of every readable file under ``root``.
 
-    ``listing`` is the file listing of the root (built with
-    :func:`list_drop_root` when not given).  Files with other suffixes are
-    not read.
-    """
-    listing = listing if listing is not None else list_drop_root(spark, root)
-    typed = listing.withColumn("format", file_format(F.col("path")))
+def read_drop_folder(spark: SparkSession, root: str, folder: str) -> DropFolder:
+    """Read the files that lie directly in ``folder`` under ``root``; paths are relative to ``root``."""
     base = root.rstrip("/")
-    frames = []
-
-    dialects = detect_delimiter(listing).join(detect_encoding(listing).select("path", "encoding"), "path")
-    text = [(r["path"], Dialect(r["encoding"], r["delimiter"], tuple(r["header"]), bool(r["has_index"])))
-            for r in dialects.collect()]
-    if text:
-        delimited = read_delimited_prices(spark, root, text, PRICE_FIELDS + [DESCRIPTION_COLUMN])
-        frames.append(_flat(delimited, F.col(DESCRIPTION_COLUMN)))
-
-    json_files = [(r["path"], "records" if bytes(r["head"]).lstrip()[:1] == b"[" else "columns")
-                  for r in typed.where(F.col("format") == "json").select("path", "head").collect()]
-    if json_files:
-        frames.append(_flat(read_json_prices(spark, root, json_files), F.lit(None).cast("string")))
-
-    books = [r["path"] for r in typed.where(F.col("format") == "workbook").select("path").collect()]
-    if books:
-        sheets = scan_workbook_sheets(spark, [f"{base}/{p}" for p in books], root)
-        frames.append(sheets.select(
-            "source_path", "sheet_name", "sheet_index", *PRICE_FIELDS,
-            F.lit(None).cast("string").alias("extra"), F.col("is_date").alias("store_is_date"),
+    # The contents are not read here, as no column needs them.
+    found = spark.read.format("binaryFile").load(f"{base}/{normalise_folder(folder)}").select(
+        relative_source(F.col("_metadata.file_path"), root).alias("path"), "length",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
+    ).where(in_folder(F.col("path"), folder))
+    listing = materialise_small(found.withColumn("format", file_format(F.col("path"))))
+    by_format: dict[str | None, list[str]] = {}
+    for row in listing.select("path", "format").collect():
+        by_format.setdefault(row.format, []).append(row.path)
+    paths = lambda kind: [f"{base}/{literal_path(path)}" for path in sorted(by_format.get(kind, []))]
+
+    rows, readable = spark.createDataFrame([], RAW_SCHEMA), spark.createDataFrame([], "path string, sheet_names array<string>")
+    no_sheet = [F.lit(None).cast("string").alias("sheet_name"), F.lit(None).cast("int").alias("sheet_index")]
+    if paths("text"):
+        dialects = text_dialects(spark, root, paths("text"))
+        text = read_delimited_prices(spark, root, dialects, [*PRICE_FIELDS, DESCRIPTION_COLUMN])
+        rows = rows.union(text.select("source_path", *no_sheet, *PRICE_FIELDS, DESCRIPTION_COLUMN, F.lit(False)))
+        readable = readable.union(spark.createDataFrame([(path, None) for path, _ in dialects], readable.schema))
+    if paths("json"):
+        documents = spark.read.option("wholetext", True).text(paths("json")).select(
+            relative_source(F.col("_metadata.file_path"), root).alias("source_path"), "value"
+        )
+        complete = materialise_small(documents.where(is_complete_document(F.col("value"))).select("source_path"))
+        records = documents.join(complete, "source_path", "left_semi").select(
+            "source_path", F.explode(rows_of_document(F.col("value"))).alias("row")
+        )
+        rows = rows.union(records.select("source_path", *no_sheet, "row.*", F.lit(None).cast("string"), F.lit(False)))
+        readable = readable.union(complete.select("source_path", F.lit(None)))
+    if paths("workbook"):
+        books = materialise_small(_read_books(spark, root, paths("workbook")))
+        rows = rows.union(books.where("is_row").select(
+            "source_path", "sheet_name", "sheet_index", *PRICE_FIELDS, F.lit(None).cast("string"), "is_date"
         ))
+        readable = readable.union(books.where("not is_row and sheets is not null").select("source_path", "sheets"))
+    files = listing.join(readable.withColumn("readable", F.lit(True)), "path", "left").withColumn(
+        "readable", F.coalesce("readable", F.lit(False))
+    )
+    return DropFolder(rows, materialise_small(files))
+
+
+def text_dialects(spark: SparkSession, root: str, paths: list[str]) -> list[tuple[str, Dialect]]:
+    """The dialect of each text file that has a line, told from all of its bytes.
 
-    if not frames:
-        schema = ("source_path STRING, sheet_name STRING, sheet_index INT, landed_at TIMESTAMP_NTZ, "
-                  "sucursal_id STRING, producto_id STRING, precio STRING, extra STRING, store_is_date BOOLEAN")
-        return spark.createDataFrame([], schema)
-    rows = frames[0]
-    for frame in frames[1:]:
-        rows = rows.unionByName(frame)
-    landed = F.broadcast(listing.select(F.col("path").alias("source_path"), F.col("modified").alias("landed_at")))
-    return rows.join(landed, "source_path", "left").select(*RAW_COLUMNS)
+    Lines never cut a UTF-8 character, so a file is valid if all of its lines are, and
+    its parts can be tested by different tasks.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        relative_source(F.col("_metadata.file_path"), root).alias("path"), "value",
+        F.monotonically_increasing_id().alias("place"), (F.col("_metadata.file_block_start") == 0).alias("opening"),
+    )
+    filled = F.when(F.col("opening") & (F.octet_length("value") > 3), F.col("place"))
+    found = lines.groupBy("path").agg(
+        F.bool_and(F.is_valid_utf8("value")).alias("valid"),
+        F.min_by(F.col("value").cast("binary"), filled).alias("first"),
+        F.max_by(F.col("value").cast("binary"), filled).alias("last"),
+    )
+    return [(row.path, _dialect(bytes(row.first), bytes(row.last), row.valid)) for row in found.where("first is not null").collect()]
+
+
+def _dialect(first: bytes, last: bytes, valid_utf8: bool) -> Dialect:
+    """A file's dialect by its first line and another complete one."""
+    marked = next((charset for mark, charset in BYTE_ORDER_MARKS if first.startswith(bytes.fromhex(mark))), None)
+    encoding = marked or ("UTF-8" if valid_utf8 else "ISO-8859-1")
+    if encoding.endswith("LE") and last != first:
+        # The line before ended in the middle of its line feed.
+        last = last[3 if "32" in encoding else 1:]
+    header, data = (line.decode(encoding, errors="ignore").strip("\ufeff\r\n\0") for line in (first, last))
+    delimiter = "|" if "|" in header else ","
+    fields = lambda line: next(csv.reader([line], delimiter=delimiter), [])
+    return Dialect(encoding, delimiter, tuple(fields(header)), len(fields(data)) == len(fields(header)) + 1)
+
+
+def _read_books(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """The rows of all workbooks, and one more for each workbook with its sheets; these
+    are null where it cannot be read."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    rows, sheets = read_workbook(path, bytes(content)), sheet_names(bytes(content))
+                except _DAMAGED_BOOK:
+                    rows, sheets = pd.DataFrame(columns=SHEET_ROW_SCHEMA.names), None
+                yield rows.assign(sheets=None, is_row=True).astype(object)
+                yield pd.DataFrame([[path, *[None] * 6, sheets, False]], columns=_BOOK_SCHEMA.names, dtype=object)
+
+    contents = spark.read.format("binaryFile").load(paths).select(
+        relative_source(F.col("_metadata.file_path"), root).alias("path"), "content"
+    )
+    return contents.mapInPandas(read, _BOOK_SCHEMA)

@@ -17,7 +17,7 @@ from xml.sax.saxutils import escape
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
 from pyspark.sql import types as T
 
 _NS = {
@@ -173,26 +173,6 @@ def sheet_names(content: bytes) -> list[str]:
     return [name for name, _ in _Book(content).sheets]
 
 
-def _sheet_names_or_none(content) -> list[str] | None:
-    """Sheet names of workbook bytes; None for anything that is not a readable workbook."""
-    if content is None or not bytes(content[:4]) == b"PK\x03\x04":
-        return None
-    try:
-        return sheet_names(bytes(content))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError):
-        return None
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def sheet_names_udf(content: pd.Series) -> pd.Series:
-    """Sheet names of every workbook in a column of file contents.
-
-    Python UDFs run on every row of a batch, whatever condition surrounds
-    them, so other files give null here.
-    """
-    return content.map(_sheet_names_or_none)
-
-
 def scan_workbook_sheets(spark: SparkSession, paths: list[str], root: str | None = None) -> DataFrame:
     """Every sheet row of many workbooks, as raw text cells.
 

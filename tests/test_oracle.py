@@ -6,6 +6,7 @@ import pytest
 
 from pricebook.plans import (
     cleaning_queries,
+    comparison_queries,
     coverage_queries,
     dimension_queries,
     loads,
@@ -90,6 +91,9 @@ CASES = {
                                   coverage_queries.PRODUCT_COVERAGE_BY_STORE_SQL),
     "price_dispersion_by_province": (coverage_queries.price_dispersion_by_province,
                                      coverage_queries.PRICE_DISPERSION_BY_PROVINCE_SQL),
+    "price_index_by_category": (comparison_queries.price_index_by_category, comparison_queries.PRICE_INDEX_BY_CATEGORY_SQL),
+    "basket_cost_by_store": (comparison_queries.basket_cost_by_store, comparison_queries.BASKET_COST_BY_STORE_SQL),
+    "suspect_prices": (comparison_queries.suspect_prices, comparison_queries.SUSPECT_PRICES_SQL),
     "avg_price_per_chain": (dimension_queries.avg_price_per_chain, dimension_queries.AVG_PRICE_PER_CHAIN_SQL),
 }
 

@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pricebook.operators.consolidate import incremental_upsert
 from pricebook.plans import price_queries
 from pricebook.plans.inputs import incoming_side, stored_side
-from pricebook.sources.manifest import list_drop_root
-from pricebook.sources.workbooks import workbook_bytes
 from tests.conftest import data_dir
 
 
@@ -37,24 +32,6 @@ def test_store_filter_is_applied_before_the_key_shuffle(spark):
     assert "= 9-1-688" in before_shuffle
 
 
-def test_list_drop_root(spark):
-    root = tempfile.mkdtemp(prefix="drop-root-")
-    os.makedirs(os.path.join(root, "setup", "precios", "old"))
-    with open(os.path.join(root, "setup", "precios", "p_20200406.csv"), "w", encoding="utf-8") as fh:
-        fh.write("sucursal_id,producto_id,precio\n9-1-688,2288,10.5\n")
-    with open(os.path.join(root, "setup", "precios", "old", "p_20200101.csv"), "w", encoding="utf-8") as fh:
-        fh.write("sucursal_id,producto_id,precio\n")
-    with open(os.path.join(root, "setup", "precios", "book.xlsx"), "wb") as fh:
-        fh.write(workbook_bytes([("semana_20200518", ["sucursal_id", "producto_id", "precio"], [("1", 2, 3.0)]),
-                                 ("Resumen", ["a"], [])]))
-    listing = {r["path"]: r for r in list_drop_root(spark, root).collect()}
-    assert set(listing) == {"setup/precios/p_20200406.csv", "setup/precios/old/p_20200101.csv",
-                            "setup/precios/book.xlsx"}
-    assert bytes(listing["setup/precios/p_20200406.csv"]["head"]).startswith(b"sucursal_id,")
-    assert listing["setup/precios/book.xlsx"]["sheet_names"] == ["semana_20200518", "Resumen"]
-    assert listing["setup/precios/p_20200406.csv"]["sheet_names"] is None
-
-
 def test_single_store_filter_reaches_the_scan(spark):
     text = plan(price_queries.avg_price_for_store(spark, data_dir("sf0.001")))
     assert "Or(EqualTo(sucursal_id,9-1-688),EqualTo(store_is_date,true))" in text.replace(" ", "")

@@ -15,8 +15,8 @@ from pricebook.functions.ids import product_id_pad, product_id_suffix
 from pricebook.functions.prices import exact_mean
 from pricebook.plans.loads import full_load, incremental_load
 from pricebook.sinks.exports import export_snapshots_csv, read_snapshot_csv
+from pricebook.sources.drop_folder import text_dialects
 from pricebook.sources.json_files import read_json_prices
-from pricebook.sources.manifest import detect_delimiter, list_drop_root
 from pricebook.sources.text import Dialect, read_delimited_prices
 
 ROWS = "source_path string, sheet_name string, sheet_index int, landed_at timestamp_ntz, sucursal_id string, producto_id string, precio string, extra string, store_is_date boolean"
@@ -92,5 +92,5 @@ def test_leading_index_is_found_behind_long_lines(spark):
     root = tempfile.mkdtemp(prefix="drop-")
     with open(os.path.join(root, "a_20200106.csv"), "w") as file:
         file.write("sucursal_id,producto_id,precio\n0,1-1-1," + "x" * 2000 + ",5\n1,1-1-2,7790000000001,6\n")
-    found = detect_delimiter(list_drop_root(spark, root)).first()
-    assert found.has_index and list(found.header) == ["sucursal_id", "producto_id", "precio"]
+    [(_, found)] = text_dialects(spark, root, [root])
+    assert found.has_index and found.header == ("sucursal_id", "producto_id", "precio")

@@ -134,8 +134,7 @@ def test_drop_root_to_current_prices(spark):
     """Files of every format under a drop root read, ingested and consolidated."""
     from pricebook.operators.consolidate import latest_price
     from pricebook.operators.ingest import ingest
-    from pricebook.sources.drop_folder import read_drop_root
-    from pricebook.sources.manifest import list_drop_root
+    from pricebook.sources.drop_folder import read_drop_folder
     from pricebook.sources.workbooks import workbook_bytes
 
     root = tempfile.mkdtemp(prefix="root-")
@@ -152,10 +151,9 @@ def test_drop_root_to_current_prices(spark):
                                   [(dt.date(2012, 1, 1), 7790000000001, 7.5)])]))
     with open(os.path.join(folder, "old", "p_20200101.csv"), "w", encoding="utf-8") as fh:
         fh.write("sucursal_id,producto_id,precio\n9-1-688,2288,1\n")
-    listing = list_drop_root(spark, root)
-    raw = read_drop_root(spark, root, listing)
-    assert raw.count() == 6
-    prices = latest_price(ingest(raw, listing, "setup/precios/").observations)
+    read = read_drop_folder(spark, root, "setup/precios/")
+    assert read.rows.count() == 5
+    prices = latest_price(ingest(read.rows, read.files, "setup/precios/").observations)
     assert sorted(tuple(r) for r in prices.collect()) == [
         ("1-1-2012", "7790000000001", 7.5, dt.date(2020, 4, 27)),
         ("9-1-688", "0000000000003", 5.0, dt.date(2020, 4, 6)),
@@ -166,8 +164,7 @@ def test_drop_root_to_current_prices(spark):
 def test_all_formats_give_the_same_observations(spark):
     """One made-up snapshot delivered in every format cleans to the same rows."""
     from pricebook.operators.ingest import ingest
-    from pricebook.sources.drop_folder import read_drop_root
-    from pricebook.sources.manifest import list_drop_root
+    from pricebook.sources.drop_folder import read_drop_folder
     from pricebook.sources.workbooks import workbook_bytes
 
     cells = [("9-1-688", "2288", "10.50"), ("9-1-688", "7790000000001.0", "n/d"), ("1-1-12", "", "3"),
@@ -196,8 +193,8 @@ def test_all_formats_give_the_same_observations(spark):
     with open(os.path.join(folder, "e.xlsx"), "wb") as fh:
         fh.write(workbook_bytes([("semana_20200203", ["sucursal_id", "producto_id", "precio"],
                                   [(s, numeric(p), numeric(x)) for s, p, x in cells])]))
-    listing = list_drop_root(spark, root)
-    obs = ingest(read_drop_root(spark, root, listing), listing, "in/").observations
+    read = read_drop_folder(spark, root, "in/")
+    obs = ingest(read.rows, read.files, "in/").observations
     per_date = {}
     for r in obs.collect():
         per_date.setdefault(r["snapshot_date"], []).append((r["store_id"], r["product_id"], r["price"]))
