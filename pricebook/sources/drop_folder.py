@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricebook.operators.ingest import file_format, in_folder, normalise_folder
+from pricebook.operators.ingest import file_format, normalise_folder
 from pricebook.operators.joins import materialise_small
+from pricebook.sinks.tables import list_files
 from pricebook.sources.json_files import is_complete_document, rows_of_document
 from pricebook.sources.manifest import BYTE_ORDER_MARKS
 from pricebook.sources.text import DESCRIPTION_COLUMN, PRICE_FIELDS, Dialect, literal_path, read_delimited_prices, relative_source
@@ -53,12 +54,11 @@ class DropFolder:
 def read_drop_folder(spark: SparkSession, root: str, folder: str) -> DropFolder:
     """Read the files that lie directly in ``folder`` under ``root``; paths are relative to ``root``."""
     base = root.rstrip("/")
-    # The contents are not read here, as no column needs them.
-    found = spark.read.format("binaryFile").load(f"{base}/{normalise_folder(folder)}").select(
-        relative_source(F.col("_metadata.file_path"), root).alias("path"), "length",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
-    ).where(in_folder(F.col("path"), folder))
-    listing = materialise_small(found.withColumn("format", file_format(F.col("path"))))
+    prefix = normalise_folder(folder)
+    found = [(prefix + name, *rest) for name, *rest in list_files(spark, f"{base}/{prefix}")]
+    listing = materialise_small(spark.createDataFrame(found, "path string, length bigint, modified timestamp_ntz").withColumn(
+        "format", file_format(F.col("path"))
+    ))
     by_format: dict[str | None, list[str]] = {}
     for row in listing.select("path", "format").collect():
         by_format.setdefault(row.format, []).append(row.path)

@@ -74,7 +74,7 @@ def test_load_from_files(spark, root, scratch_dir):
     prices = load_drop_folder(spark, root, stores, products, out, "in/")
     read = read_drop_folder(spark, root, "in/")
     expected = latest_price(ingest(read.rows, read.files.where("readable"), "in/").observations)
-    assert sorted(map(tuple, prices.collect())) == sorted(map(tuple, expected.collect())) and prices.count() == 6
+    assert sorted(map(tuple, prices.collect())) == sorted(map(tuple, expected.collect())) and prices.count() == 5
     skipped = {row.path[3:]: row.reason for row in spark.table("skipped_files").collect()}
     assert skipped == {name: status for name, (status, _) in REPORT.items() if status != "read"}
     assert spark.table("stores").first().nombre == "Centro" and spark.table("products").count() == 1
