@@ -51,11 +51,15 @@ class DropFolder:
     files: DataFrame
 
 
-def read_drop_folder(spark: SparkSession, root: str, folder: str) -> DropFolder:
-    """Read the files that lie directly in ``folder`` under ``root``; paths are relative to ``root``."""
+def read_drop_folder(spark: SparkSession, root: str, folder: str, known: frozenset[tuple] = frozenset()) -> DropFolder:
+    """Read the files that lie directly in ``folder`` under ``root``; paths are relative to ``root``.
+
+    Files whose ``(path, length, modified)`` is in ``known`` are passed over.
+    """
     base = root.rstrip("/")
     prefix = normalise_folder(folder)
     found = [(prefix + name, *rest) for name, *rest in list_files(spark, f"{base}/{prefix}")]
+    found = [file for file in found if file not in known]
     listing = materialise_small(spark.createDataFrame(found, "path string, length bigint, modified timestamp_ntz").withColumn(
         "format", file_format(F.col("path"))
     ))
