@@ -9,6 +9,7 @@ from pricebook.functions import exact_mean
 from pricebook.functions.prices import PRICE_SCALE
 from pricebook.operators.consolidate import KEY, PRICE_COLUMNS, priced
 from pricebook.operators.ordering import with_position
+from pricebook.session import checkpoint_dir
 
 ACCEPTANCE_STORE = "9-1-688"
 SECOND_STORE = "9-3-5218"
@@ -132,8 +133,16 @@ def sort_by_key(prices: DataFrame) -> DataFrame:
 
 
 def capped_extract(prices: DataFrame, cap: int = WORKBOOK_ROW_CAP) -> DataFrame:
-    """The first ``cap`` current prices in key order, with their position."""
-    return sort_by_key(prices).where(F.col("position") <= cap)
+    """The first ``cap`` current prices in key order, with their position.
+
+    Counts by store tell in which store the extract ends, so prices of later stores are
+    neither sorted nor written.
+    """
+    checkpoint_dir(prices.sparkSession)
+    counts = prices.groupBy("store_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    before = F.sum("n").over(Window.orderBy("store_id")) - F.col("n")  # a row for each store
+    last = counts.select("store_id", before.alias("before")).where(F.col("before") < cap).agg(F.max("store_id")).first()[0]
+    return sort_by_key(prices.where(F.col("store_id") <= F.lit(last))).where(F.col("position") <= cap)
 
 
 def snapshot_coverage(observations: DataFrame) -> DataFrame:

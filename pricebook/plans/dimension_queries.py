@@ -79,12 +79,14 @@ FROM drop_files WHERE starts_with(path, 'setup/precios/') AND strpos(substr(path
 """
 
 
+def _stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_dimension(tables.store_master(spark, data_dir), STORE_KEY)
+
 
 def load_store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store list without exact repeats, keyed by store_id, as table
     ``stores`` and return it read back."""
-    table = VersionedTable(spark, run_folder(spark, "stores"))
-    return table.replace(load_dimension(tables.store_master(spark, data_dir), STORE_KEY), "stores")
+    return VersionedTable(spark, run_folder(spark, "stores")).replace(_stores(spark, data_dir), "stores")
 
 
 def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def scan_product_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension ids with several distinct rows."""
-    return quality.dimension_key_conflicts(load_store_dimension(spark, data_dir), load_product_dimension(spark, data_dir))
+    return quality.dimension_key_conflicts(_stores(spark, data_dir), load_dimension(tables.product_master(spark, data_dir), PRODUCT_KEY))
 
 
 def orphan_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def orphan_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-store price summary with chain, town and province."""
-    return analytics.store_price_report(current_prices(spark, data_dir), load_store_dimension(spark, data_dir))
+    return analytics.store_price_report(current_prices(spark, data_dir), _stores(spark, data_dir))
 
 
 def file_manifest(spark: SparkSession, data_dir: str, folder: str = FULL_LOAD_FOLDER) -> DataFrame:
@@ -133,4 +135,4 @@ def route_by_format(spark: SparkSession, data_dir: str, folder: str = FULL_LOAD_
 
 def avg_price_per_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores, current prices and their mean per chain of the store list."""
-    return analytics.avg_price_per_chain(current_prices(spark, data_dir), load_store_dimension(spark, data_dir))
+    return analytics.avg_price_per_chain(current_prices(spark, data_dir), _stores(spark, data_dir))

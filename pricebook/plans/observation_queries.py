@@ -11,6 +11,7 @@ from pricebook.operators.ingest import (
     FULL_LOAD_FOLDER,
     INCREMENTAL_FOLDER,
     kept_sources,
+    normalise_folder,
     price_sources,
     resolve_sheet_index,
     stamp_snapshot_date as stamp_rows,
@@ -30,6 +31,7 @@ from pricebook.plans.sql_common import (
     sql_store,
     sql_suffix,
 )
+from pricebook.session import checkpoint_dir
 
 # Statements of the same results in DuckDB SQL, over views named like the tables.
 INGEST_SNAPSHOTS_SQL = sql_observations()
@@ -198,17 +200,22 @@ def snapshot_coverage(spark: SparkSession, data_dir: str, folder: str = FULL_LOA
     return analytics.snapshot_coverage(observations(spark, data_dir, folder, "union"))
 
 
+def _folder_rows(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Raw rows under a folder; the prefix reaches the scan, which skips other folders."""
+    return tables.snapshot_rows(spark, data_dir).where(F.col("source_path").startswith(normalise_folder(folder)))
+
+
 def null_profile_by_source(spark: SparkSession, data_dir: str, folder: str = FULL_LOAD_FOLDER) -> DataFrame:
     """Rows, missing stores, bad product ids and missing prices per source."""
     sources = price_sources(tables.drop_files(spark, data_dir), folder)
-    rows = resolve_sheet_index(tables.snapshot_rows(spark, data_dir), sources)
+    rows = resolve_sheet_index(_folder_rows(spark, data_dir, folder), sources)
     return quality.null_profile_by_source(rows, sources)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str, folder: str = FULL_LOAD_FOLDER) -> DataFrame:
     """Unusable raw rows of the kept sources of a folder, with reasons."""
     sources = price_sources(tables.drop_files(spark, data_dir), folder)
-    rows = resolve_sheet_index(tables.snapshot_rows(spark, data_dir), sources)
+    rows = resolve_sheet_index(_folder_rows(spark, data_dir, folder), sources)
     return quality.quarantine_rows(rows, kept_sources(sources, "replace"))
 
 
@@ -288,7 +295,8 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capped_extract(spark: SparkSession, data_dir: str, cap: int = analytics.WORKBOOK_ROW_CAP) -> DataFrame:
     """The first ``cap`` current prices in key order."""
-    return analytics.capped_extract(current_prices(spark, data_dir), cap)
+    checkpoint_dir(spark)
+    return analytics.capped_extract(current_prices(spark, data_dir).checkpoint(), cap)
 
 
 def price_change_summary_by_store(spark: SparkSession, data_dir: str) -> DataFrame:

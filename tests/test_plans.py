@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pricebook.operators.analytics import capped_extract
 from pricebook.operators.consolidate import incremental_upsert
-from pricebook.plans import price_queries
+from pricebook.plans import dimension_queries, observation_queries, price_queries
 from pricebook.plans.inputs import incoming_side, stored_side
 from tests.conftest import data_dir
 
@@ -65,3 +66,24 @@ def test_spread_splits_a_group_of_identical_rows(spark):
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     target = spark.sparkContext.defaultParallelism
     assert len(sizes) == target and max(sizes) < 2 * 9000 / target
+
+
+def test_source_profiles_read_one_folder(spark):
+    for job in (observation_queries.null_profile_by_source, observation_queries.quarantine_rows):
+        assert "StringStartsWith(source_path,setup/precios/)" in plan(job(spark, data_dir("sf0.001")))
+
+
+def test_reports_leave_the_stores_table_alone(spark):
+    spark.range(3).createOrReplaceTempView("stores")
+    dimension_queries.store_price_report(spark, data_dir("sf0.001"))
+    dimension_queries.avg_price_per_chain(spark, data_dir("sf0.001"))
+    assert spark.table("stores").columns == ["id"]
+    spark.catalog.dropTempView("stores")
+
+
+def test_small_extract_ends_within_a_store(spark):
+    prices = price_queries.latest_price(spark, data_dir("sf0.001")).checkpoint()
+    ordered = sorted(tuple(row) for row in prices.collect())
+    for cap in (0, 1, 500, len(ordered), len(ordered) + 5):
+        got = [tuple(row) for row in capped_extract(prices, cap).orderBy("position").collect()]
+        assert got == [(*row, place) for place, row in enumerate(ordered[:cap], 1)]
