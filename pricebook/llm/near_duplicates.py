@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType
 
 from pricebook.llm.components import connected_components
 from pricebook.llm.storage import stored
@@ -147,7 +147,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = connected_components(first)
     second = _links(_between_groups(shared, groups), compared)
     groups = connected_components(first.union(second))
-    third = _links_in_blocks(_all_between_groups(shared, groups, signed), compared)
+    third = _links_in_blocks(_members_between_groups(shared, groups, signed), compared)
     groups = connected_components(third.union(groups)).withColumnRenamed("node", "class_id")
 
     members = signed.join(classes.drop("bands"), same_set, "left").join(groups, "class_id", "left")
@@ -179,9 +179,9 @@ def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return side("a").join(side("b"), "band").where((F.col("group_a") > F.col("group_b")) & close).select("a", "b").distinct()
 
 
-def _all_between_groups(shared: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different groups that share a band and may be alike by their bits,
-    and one ``block`` that both are in.
+def _members_between_groups(shared: DataFrame, groups: DataFrame, signed: DataFrame) -> DataFrame:
+    """Members of bands, dealt into blocks, that may be alike by their bits to a member of
+    another group in the same block.
 
     Of two members of different groups, one at least is outside the band's largest
     group.  So those outside are compared with all, in blocks of bounded size.
@@ -206,21 +206,20 @@ def _all_between_groups(shared: DataFrame, groups: DataFrame, signed: DataFrame)
         "band", F.explode(F.concat(as_any, as_outside)).alias("block"), "class_id", "component", "n_shingles", "bits",
         in_largest.alias("in_largest"),
     ).select("band", "block.*", "class_id", "component", "n_shingles", "bits", "in_largest")
-    pairs = placed.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(
-        _in_blocks(_pairs_of_block), "a bigint, b bigint, band bigint, row int, column int"
-    )
-    return pairs.groupBy("a", "b").agg(F.min(F.struct(*BLOCK)).alias("block"))
+    return _by_block(placed, _members_with_partners, placed.schema)
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of blocks whose texts are alike."""
+    with_text = members.join(texts.withColumnRenamed("doc_id", "class_id"), "class_id")
+    return _by_block(with_text, _links_of_block, "a bigint, b bigint").distinct()
 
 
-def _links_in_blocks(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose texts are alike, compared where ``pairs`` places them."""
-    partners = pairs.groupBy("block", F.col("a").alias("doc_id")).agg(F.collect_list("b").alias("partners"))
-    others = pairs.groupBy("block", F.col("b").alias("doc_id")).agg(F.array().cast("array<bigint>").alias("partners"))
-    placed = partners.union(others).join(texts, "doc_id").select("block.*", "doc_id", "partners", "text")
-    return placed.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(_in_blocks(_links_of_block), "a bigint, b bigint")
+def _by_block(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    return rows.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(_in_blocks(function), schema)
 
 
-def _in_blocks(function: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _in_blocks(function: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Apply ``function`` to the rows of one block after another; rows come sorted by block."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, current = [], None
@@ -230,39 +229,44 @@ def _in_blocks(function: Callable[[pa.Table], pa.RecordBatch]) -> Callable[[Iter
             for start, end in zip(starts, [*starts[1:], len(keys)]):
                 key = tuple(keys[start])
                 if held and key != current:
-                    yield function(pa.Table.from_batches(held))
+                    yield from function(pa.Table.from_batches(held)).to_batches()
                     held = []
                 held.append(batch.slice(start, end - start))
                 current = key
         if held:
-            yield function(pa.Table.from_batches(held))
+            yield from function(pa.Table.from_batches(held)).to_batches()
 
     return apply
 
 
-def _pairs_of_block(rows: pa.Table) -> pa.RecordBatch:
-    """Pairs that may be alike, each once in a band: a member outside the largest group
-    with one inside it or with one of a smaller id."""
+def _partners(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Which rows of a block may be alike, each pair once: a member outside the largest
+    group with those inside it or of a smaller id."""
     ids, groups, sizes = (rows[name].to_numpy() for name in ("class_id", "component", "n_shingles"))
     bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(ids), BANDS * ROWS // 64)
     outside, in_largest = rows["outside"].to_numpy(), rows["in_largest"].to_numpy()
-    others, a, b = np.flatnonzero(~outside), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    others = np.flatnonzero(~outside)
     for i in np.flatnonzero(outside):
         near = others[(groups[others] != groups[i]) & (in_largest[others] | (ids[others] < ids[i]))]
         near = near[(4 * sizes[near] >= 3 * sizes[i]) & (4 * sizes[i] >= 3 * sizes[near])]
         near = near[np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64) <= MOST_BITS_APART]
-        a.append(np.maximum(ids[near], ids[i]))
-        b.append(np.minimum(ids[near], ids[i]))
-    a, b = np.concatenate(a), np.concatenate(b)
-    block = [pa.repeat(rows[name][0], len(a)) for name in BLOCK]
-    return pa.record_batch([pa.array(a), pa.array(b), *block], names=["a", "b", *BLOCK])
+        if len(near):
+            yield i, near
+
+
+def _members_with_partners(rows: pa.Table) -> pa.Table:
+    wanted = np.zeros(len(rows), bool)
+    for i, near in _partners(rows):
+        wanted[i] = wanted[near] = True
+    return rows.filter(pa.array(wanted))
 
 
-def _links_of_block(rows: pa.Table) -> pa.RecordBatch:
+def _links_of_block(rows: pa.Table) -> pa.Table:
     """The pairs of a block whose full sets are alike."""
-    ids, partners = rows["doc_id"].to_pylist(), rows["partners"].to_pylist()
-    sets = dict(zip(ids, (members for chunk in rows["text"].chunks for members in _sets(chunk))))
-    links = [(a, b) for a, near in zip(ids, partners) if near
-             for b, linked in zip(near, _alike_to(sets[a], [sets[b] for b in near])) if linked]
-    a, b = zip(*links) if links else ((), ())
-    return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+    ids, links = rows["class_id"].to_numpy(), [np.empty((0, 2), np.int64)]
+    sets = [members for chunk in rows["text"].chunks for members in _sets(chunk)]
+    for i, near in _partners(rows):
+        linked = near[_alike_to(sets[i], [sets[j] for j in near])]
+        links.append(np.stack((np.full(len(linked), ids[i]), ids[linked]), axis=1))
+    a, b = np.concatenate(links).T
+    return pa.table({"a": a, "b": b})
