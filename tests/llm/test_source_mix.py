@@ -1,10 +1,11 @@
 """Source mixing against a plain account of targets.  All texts are made up."""
 
+import math
 import random
 
 import pytest
 
-from pricebook.llm.source_mix import mix_documents, repeat_documents, source_targets
+from pricebook.llm.source_mix import mix_documents, repeat_documents, source_targets, with_multipliers
 
 SCHEMA = "doc_id bigint, text string, source string, target string"
 
@@ -58,6 +59,33 @@ def test_taken_words_come_near_targets(spark):
         assert taken[source] == pytest.approx(target, rel=0.01, abs=4), source
 
 
+def plain_multiplier(sizes, target, most=3):
+    """By halving, over all documents one by one."""
+    low, high = -50.0, 50.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        words = sum(size * min(most, math.exp(min(700, middle * math.log1p(size)))) for size in sizes)
+        low, high = (low, middle) if words > target else (middle, high)
+    return low
+
+
+def test_rates_are_tilted_by_length_and_meet_targets(spark):
+    rng = random.Random(4)
+    sizes = {
+        source: [int(rng.paretovariate(0.9) * 4) for _ in range(n)] + [0]
+        for source, n in {"shrinks": 900, "grows": 40, "grows a little": 150, None: 3}.items()
+    }
+    goals = {"shrinks": 0.02, "grows": 2.9, "grows a little": 1.2, None: 3.0}
+    rows = spark.createDataFrame([(s, n) for s, all_ in sizes.items() for n in all_], "source string, size bigint")
+    targets = spark.createDataFrame(
+        [(s, sum(all_), goals[s] * sum(all_)) for s, all_ in sizes.items()], "source string, source_size bigint, target double"
+    )
+    got = {r.source: r.multiplier for r in with_multipliers(rows, targets).collect()}
+    assert got.pop(None) > 100  # every document is taken as often as allowed
+    for source, multiplier in got.items():
+        assert multiplier == pytest.approx(plain_multiplier(sizes[source], goals[source] * sum(sizes[source])), rel=1e-4), source
+
+
 def test_rows_are_repeated_as_decided(spark):
     docs = spark.createDataFrame(list(rows()), SCHEMA)
     mixed = mix_documents(docs)
