@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricebook import tables
 from pricebook.functions.ids import product_id_pad
-from pricebook.operators import analytics, comparisons
+from pricebook.operators import analytics, comparisons, nearby
 from pricebook.plans.inputs import current_prices, observations
 from pricebook.plans.sql_common import sql_latest, sql_observations, sql_product_pad
 
@@ -47,6 +47,23 @@ SELECT store_id, product_id, price, snapshot_date, typical_price, n_stores, pric
 FROM prices JOIN typical USING (product_id)
 WHERE n_stores >= 3 AND (price > typical_price * 5 OR price < typical_price / 5)
 """
+NEARBY_STORE_PRICES_SQL = f"""
+WITH prices AS (SELECT * FROM ({sql_latest(sql_observations())}) WHERE price > 0 AND product_id <> '0000000000000'),
+places AS (SELECT DISTINCT id AS store_id, radians(latitud) AS lat, radians(longitud) AS lon FROM store_master
+           WHERE abs(latitud) <= 90 AND abs(longitud) <= 180 AND latitud <> 0 AND longitud <> 0
+             AND id IN (SELECT store_id FROM prices)),
+distances AS (
+    SELECT a.store_id, b.store_id AS neighbour_id, min(2 * 6371 * asin(sqrt(least(1,
+        sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)))) AS distance_km
+    FROM places a JOIN places b ON a.store_id <> b.store_id GROUP BY ALL),
+nearest AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY distance_km, neighbour_id) AS rank
+            FROM distances QUALIFY rank <= 5)
+SELECT n.store_id, n.neighbour_id, n.rank, n.distance_km, count(theirs.price) AS n_common,
+       exp(avg(ln(own.price / theirs.price))) AS price_ratio
+FROM nearest n JOIN prices own ON own.store_id = n.store_id
+LEFT JOIN prices theirs ON theirs.store_id = n.neighbour_id AND theirs.product_id = own.product_id
+GROUP BY ALL
+"""
 
 
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +87,8 @@ def basket_cost_by_store(spark: SparkSession, data_dir: str, basket: list[str] |
 def suspect_prices(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
     """Current prices that are probably typing errors."""
     return comparisons.suspect_prices(current_prices(spark, data_dir), factor)
+
+
+def nearby_store_prices(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Prices of each store against those of the stores nearest to it."""
+    return nearby.nearby_store_prices(current_prices(spark, data_dir), tables.store_master(spark, data_dir), k)

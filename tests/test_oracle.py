@@ -95,6 +95,7 @@ CASES = {
     "price_index_by_category": (comparison_queries.price_index_by_category, comparison_queries.PRICE_INDEX_BY_CATEGORY_SQL),
     "basket_cost_by_store": (comparison_queries.basket_cost_by_store, comparison_queries.BASKET_COST_BY_STORE_SQL),
     "suspect_prices": (comparison_queries.suspect_prices, comparison_queries.SUSPECT_PRICES_SQL),
+    "nearby_store_prices": (comparison_queries.nearby_store_prices, comparison_queries.NEARBY_STORE_PRICES_SQL),
     "load_reconciliation": (corrections.load_reconciliation, corrections.LOAD_RECONCILIATION_SQL),
     "withdraw_file": (corrections.load_and_withdraw, corrections.WITHDRAW_NEWEST_FILE_SQL),
     "avg_price_per_chain": (dimension_queries.avg_price_per_chain, dimension_queries.AVG_PRICE_PER_CHAIN_SQL),
