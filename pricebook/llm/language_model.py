@@ -19,7 +19,7 @@ none.  A document without words has no mean score.  Rows with the same id stay a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebook.llm.storage import stored
-from pricebook.llm.text_arrays import byte_groups, mix, words
+from pricebook.llm.text_arrays import Words, byte_groups, mix, words
 
 ORDER = 3
 DISCOUNT = 0.4
@@ -35,23 +35,27 @@ BLOCK_CHARS = 16 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the n-grams that end at each word, a row per length, and where each
-    text's words begin.  0 stands where a text has too few words before."""
-    hashes, sizes = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+def _texts(texts: pa.ChunkedArray) -> Iterator[Words]:
+    """The words of some texts at a time."""
     for chunk in texts.chunks:
-        for group in byte_groups(chunk):
-            found = words(group)
-            hashes.append(found.hashes)
-            sizes.append(np.diff(found.starts))
-    single, starts = np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
+        yield from map(words, byte_groups(chunk))
+
+
+def _grams(found: Words) -> np.ndarray:
+    """Hashes of the n-grams that end at each word, a row per length.  0 stands where a
+    text has too few words before."""
+    single, starts = found.hashes, found.starts
     place = np.arange(len(single)) - np.repeat(starts[:-1], np.diff(starts))
     grams = np.zeros((ORDER, len(single)), np.uint64)
     grams[0] = mix(single)
     for n in range(1, ORDER):
         longer = mix(grams[n - 1, :-1] * _STEP + single[1:] + np.uint64(n))
         grams[n, 1:] = np.where(place[1:] >= n, longer, np.uint64(0))
-    return grams, starts
+    return grams
+
+
+def _block_grams(texts: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *(_grams(found).ravel() for found in _texts(texts))])
 
 
 def _planes(values: np.ndarray, size: int) -> bytes:
@@ -69,7 +73,7 @@ def _from_planes(packed: bytes, size: int) -> np.ndarray:
 def _count_block(bits: int) -> Callable[[pa.Table], pa.Table]:
     """Counts the n-grams of a block, as a row for each of the 2 ** bits partitions."""
     def count(block: pa.Table) -> pa.Table:
-        keys, counts = np.unique(_grams(block["text"])[0], return_counts=True)
+        keys, counts = np.unique(_block_grams(block["text"]), return_counts=True)
         parts = np.arange((1 << bits) + 1).astype(object) << (64 - bits)
         ends = np.searchsorted(keys, np.array(parts[:-1], np.uint64)).tolist() + [len(keys)]
         short = (keys << np.uint64(bits)) >> np.uint64(16)
@@ -98,28 +102,43 @@ def _add_up(rows: pa.Table) -> pa.Table:
     })
 
 
-def _score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-    """Scores of a block's documents, still without the size of the corpus."""
-    grams, starts = _grams(block["text"])
-    keys, which = np.unique(grams, return_inverse=True)
+def _score_texts(found: Words, keys: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Number of words, of unseen ones, and score of each text.  ``totals`` has the
+    occurrences of ``keys`` in all documents."""
+    grams, starts = _grams(found), found.starts
+    here, which = np.unique(grams, return_inverse=True)
     which = which.reshape(grams.shape)
-    parts = answers.sort_by("part")["totals"].to_pylist()
-    totals = np.concatenate([np.empty(0), *(_from_planes(part, 5) for part in parts)]).astype(float)
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    _, same, own = np.unique(which + owner * len(keys), return_inverse=True, return_counts=True)
-    others = np.where(grams == 0, 0, totals[which] - own[same.reshape(grams.shape)]) if len(owner) else np.zeros(grams.shape)
+    _, same, own = np.unique(which + owner * len(here), return_inverse=True, return_counts=True)
+    everywhere = totals[np.searchsorted(keys, here)].astype(float)
+    others = np.where(grams == 0, 0, everywhere[which] - own[same.reshape(grams.shape)]) if len(owner) else np.zeros(grams.shape)
     # A word that only this document holds counts as one more discount.
     score, by_word = np.log(np.where(others[0] > 0, others[0], DISCOUNT)), np.ones(len(owner))
     for n in range(1, ORDER):
-        found = others[n] > 0
+        seen = others[n] > 0
         before = np.roll(others[n - 1], 1)
-        longer = np.log(np.where(found, others[n], 1) / np.where(found, before, 1))
+        longer = np.log(np.where(seen, others[n], 1) / np.where(seen, before, 1))
         tried = grams[n] != 0
-        score = np.where(found, longer, score + np.where(tried, np.log(DISCOUNT), 0))
-        by_word[found] = 0
-    per_text = lambda values: pa.array(np.bincount(owner, values, len(starts) - 1), pa.float64())
+        score = np.where(seen, longer, score + np.where(tried, np.log(DISCOUNT), 0))
+        by_word[seen] = 0
+    per_text = lambda values: np.bincount(owner, values, len(starts) - 1)
+    return np.diff(starts), per_text(by_word), per_text(score)
+
+
+def _score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+    """Scores of a block's documents, still without the size of the corpus.
+
+    Only the block's distinct n-grams and their totals are held for all of its texts.
+    """
+    # With the counts, numpy sorts, which is much faster here than its hash table.
+    keys, _ = np.unique(_block_grams(block["text"]), return_counts=True)
+    parts = answers.sort_by("part")["totals"]
+    totals = np.concatenate([np.empty(0, np.uint64), *(_from_planes(part.as_py(), 5) for part in parts)])
+    scored = [_score_texts(found, keys, totals) for found in _texts(block["text"])]
+    n_words, by_word, score = map(np.concatenate, zip(*scored)) if scored else [np.empty(0)] * 3
     return pa.table({
-        "doc_id": block["doc_id"], "n_words": pa.array(np.diff(starts)), "by_word": per_text(by_word), "score": per_text(score),
+        "doc_id": block["doc_id"], "n_words": pa.array(n_words, pa.int64()),
+        "by_word": pa.array(by_word, pa.float64()), "score": pa.array(score, pa.float64()),
     })
 
 

@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from pricebook.llm import language_model
@@ -62,3 +64,16 @@ def test_empty_table_and_null_ids(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = spark.createDataFrame([(None, "a b", "", ""), (None, "a b", "", ""), (None, None, "", "")], SCHEMA)
     assert sorted(r.n_words for r in score_documents(rows).collect()) == [0, 2, 2]
+
+
+def test_scoring_a_block_holds_few_numbers_for_each_word():
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(50_000)}" for _ in range(300)) for _ in range(5000)]
+    block = pa.table({"doc_id": range(len(texts)), "text": texts, "block": [0] * len(texts)})
+    answers = language_model._add_up(language_model._count_block(1)(block))
+    tracemalloc.start()
+    scored = language_model._score_block(block, answers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored.num_rows == len(texts)
+    assert peak / (300 * len(texts)) < 160
