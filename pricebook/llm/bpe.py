@@ -31,15 +31,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pricebook.llm.text_arrays import text_groups
+from pricebook.llm.text_arrays import in_pieces, text_groups
 
 # The split rule of byte-level tokenizers that is stated as "use_regex" in their files.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHORT_WORD = 48
 # The first words that a Python worker meets stay with their ids, so the frequent
 # ones do; others are merged again for each group of texts.
-REMEMBERED_WORDS = 400_000
-GROUP_CHARS = 4 << 20
+REMEMBERED_WORDS = 200_000
+GROUP_CHARS = 2 << 20
 _NO_RANK = np.int32(2**31 - 1)
 
 
@@ -230,7 +230,8 @@ def encode(text: Column, vocabulary: BytePairVocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def encode_batch(texts: pa.Array) -> pa.Array:
-        return pa.array(encode_texts(texts.to_pylist(), vocabulary, _worker_words(merges)), pa.binary())
+        known = _worker_words(merges)
+        return in_pieces(lambda piece: encode_texts(piece, vocabulary, known), texts, pa.binary(), GROUP_CHARS)
 
     return encode_batch.asNondeterministic()(text)
 
@@ -239,11 +240,11 @@ def decode(ids: Column, vocabulary: BytePairVocabulary) -> Column:
     """The text of packed token ids; special tokens are written out."""
     token_bytes = [vocabulary.tokens.get(i, b"") for i in range(vocabulary.span)]
 
+    def text_of(row: bytes | None) -> str:
+        return b"".join(map(token_bytes.__getitem__, np.frombuffer(row or b"", "<u4").tolist())).decode(errors="replace")
+
     @F.arrow_udf("string")
     def decode_batch(packed: pa.Array) -> pa.Array:
-        return pa.array((
-            b"".join(map(token_bytes.__getitem__, np.frombuffer(row or b"", "<u4").tolist())).decode(errors="replace")
-            for row in packed.to_pylist()
-        ), pa.string())
+        return in_pieces(lambda piece: map(text_of, piece), packed, pa.string(), GROUP_CHARS)
 
     return decode_batch(ids)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 GROUP_CHARS = 1 << 20
 
@@ -24,6 +25,22 @@ def text_groups(texts: Sequence[str | None], most_chars: int = GROUP_CHARS) -> I
         yield texts[start:]
 
 
+def in_pieces(convert: Callable[[list], Iterable], values: pa.Array, kind: pa.DataType, most_bytes: int) -> pa.Array:
+    """What ``convert`` makes of the rows of an Arrow string or binary array.
+
+    It gets consecutive rows of about ``most_bytes`` together, or one longer row, so
+    Python objects never exist for all rows at once.
+    """
+    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    done, first = [pa.array([], kind)], 0
+    while first < len(values):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        done.append(pa.array(convert(values.slice(first, last - first).to_pylist()), kind))
+        first = last
+    return pa.concat_arrays(done)
+
+
 @dataclass(frozen=True)
 class TextBytes:
     """UTF-8 bytes of consecutive texts; text ``i`` is ``data[starts[i]:starts[i + 1]]``."""

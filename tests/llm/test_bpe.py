@@ -4,12 +4,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pricebook.llm import bpe
+from pricebook.llm.text_arrays import in_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 VOCABULARY, LIBRARY = bpe.BytePairVocabulary.from_file(PATH), Tokenizer.from_file(PATH)
@@ -55,3 +57,16 @@ def test_texts_are_encoded_once(spark):
     plan = rows.select("ids", bpe.decode("ids", VOCABULARY).alias("back"))._jdf.queryExecution().executedPlan().toString()
     evaluated = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
     assert sum(line.count("encode_batch(") for line in evaluated) == 1
+
+
+def test_rows_become_python_objects_some_at_a_time():
+    rows, sizes = ["a" * 40, None, "é" * 30, "", "b" * 500, "c"] * 3, []
+
+    def convert(piece):
+        sizes.append(sum(len((row or "").encode()) for row in piece))
+        return [None if row is None else row.encode() for row in piece]
+
+    got = in_pieces(convert, pa.array(["left out", *rows])[1:], pa.binary(), 100)
+    assert got.to_pylist() == [None if row is None else row.encode() for row in rows]
+    assert max(sizes) == 500 and all(size <= 100 or size == 500 for size in sizes)
+    assert in_pieces(convert, pa.array([], pa.string()), pa.binary(), 100).to_pylist() == []
