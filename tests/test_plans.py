@@ -87,3 +87,9 @@ def test_small_extract_ends_within_a_store(spark):
     for cap in (0, 1, 500, len(ordered), len(ordered) + 5):
         got = [tuple(row) for row in capped_extract(prices, cap).orderBy("position").collect()]
         assert got == [(*row, place) for place, row in enumerate(ordered[:cap], 1)]
+
+
+def test_repeats_are_looked_for_only_after_rows_are_dealt_out(spark):
+    text = plan(observation_queries.dedup_rows(spark, data_dir("sf0.001")))
+    after_shuffle, before_shuffle = text.split("hashpartitioning(source_path")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
