@@ -14,14 +14,13 @@ file has no mark of its end, so move it there under its final name when it is co
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pricebook.operators.consolidate import PRICE_COLUMNS, STORED
+from pricebook.operators.consolidate import STORED
 from pricebook.operators.ingest import INCREMENTAL_FOLDER, ingest
 from pricebook.plans.folder_loads import file_status
 from pricebook.sinks.tables import VersionedTable
 from pricebook.sources.drop_folder import read_drop_folder
-from pricebook.streaming.incremental import StreamLayout, merge_into_state
+from pricebook.streaming.incremental import StreamLayout, merge_into_state, newest_by_key
 
 FILE_COLUMNS = ["path", "length", "modified"]
 
@@ -43,7 +42,7 @@ def take_in_files(spark: SparkSession, root: str, out_root: str, stored: DataFra
     """
     state = VersionedTable(spark, StreamLayout(out_root.rstrip("/")).state)
     if state.current_path() is None:
-        state.write(merge_into_state(stored.select(*PRICE_COLUMNS, F.lit(STORED).alias("side")), stored.limit(0)))
+        state.write(newest_by_key(stored, STORED))
     seen = seen_files(spark, out_root)
     read = read_drop_folder(spark, root, folder, frozenset(map(tuple, seen.select(*FILE_COLUMNS).collect())))
     looked_at = read.files.select(*FILE_COLUMNS, file_status().alias("status"))
