@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
 import tempfile
+import zipfile
 
 import pytest
 
@@ -13,7 +15,7 @@ from pricebook.operators.consolidate import latest_price
 from pricebook.operators.ingest import ingest
 from pricebook.plans.folder_loads import load_drop_folder, price_file_report
 from pricebook.sources.drop_folder import read_drop_folder
-from pricebook.sources.workbooks import workbook_bytes
+from pricebook.sources.workbooks import PIECE_ROWS, workbook_bytes, workbook_pieces
 
 HEADER = "sucursal_id,producto_id,precio\n"
 BOOK = workbook_bytes([("semana_20200518", ["sucursal_id", "producto_id", "precio"], [("9-1-688", 8, 2.5)] * 3), ("Resumen", ["x"], [])])
@@ -84,3 +86,25 @@ def test_folder_without_files(spark):
     root = tempfile.mkdtemp(prefix="none-")
     os.makedirs(os.path.join(root, "in"))
     assert price_file_report(spark, root, "in/").count() == 0
+
+
+def test_workbook_rows_come_some_at_a_time():
+    rows = [("9-1-688", n, 1) for n in range(25)]
+    book = workbook_bytes([("a_20200106", ["sucursal_id", "producto_id", "precio"], iter(rows)), ("b", ["x"], [])])
+    pieces = list(workbook_pieces("p", book, most_rows=10))
+    assert [len(piece) for piece in pieces] == [10, 10, 5]
+    assert [product for piece in pieces for product in piece["producto_id"]] == [str(n) for n in range(25)]
+
+
+def test_workbook_damaged_behind_many_rows_adds_none(spark):
+    root, changed = tempfile.mkdtemp(prefix="late damage-"), io.BytesIO()
+    os.makedirs(os.path.join(root, "in"))
+    whole = workbook_bytes([("a_20200106", ["sucursal_id", "producto_id", "precio"], [("9-1-688", 1, 1)] * (PIECE_ROWS + 5))])
+    # Cut on purpose: the sheet ends in the middle of its last row.
+    with zipfile.ZipFile(io.BytesIO(whole)) as source, zipfile.ZipFile(changed, "w") as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name)[: -60 if "sheet1" in name else None])
+    with open(os.path.join(root, "in", "book.xlsx"), "wb") as file:
+        file.write(changed.getvalue())
+    read = read_drop_folder(spark, root, "in/")
+    assert read.rows.count() == 0 and [row.readable for row in read.files.collect()] == [False]
