@@ -60,9 +60,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add ``ids``, packed token ids, and their number; ``text`` is what they decode to."""
     vocabulary = bpe.BytePairVocabulary.from_file(vocabulary_file("byte_bpe_50k.json"))
-    return docs.withColumn("ids", bpe.encode(F.col("text"), vocabulary)).withColumn(
-        "text", bpe.decode(F.col("ids"), vocabulary)
-    ).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+    rows = docs.select(F.struct("*").alias("row"), bpe.round_trip(F.col("text"), vocabulary).alias("coded"))
+    changed = {"text": F.col("coded.text"), "ids": F.col("coded.ids"), "n_tokens": (F.octet_length("coded.ids") / 4).cast("bigint")}
+    names = [*docs.columns, *(name for name in ("ids", "n_tokens") if name not in docs.columns)]
+    return rows.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in names))
 
 
 STAGES = [

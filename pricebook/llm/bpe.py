@@ -21,7 +21,7 @@ import heapq
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -236,15 +236,38 @@ def encode(text: Column, vocabulary: BytePairVocabulary) -> Column:
     return encode_batch.asNondeterministic()(text)
 
 
-def decode(ids: Column, vocabulary: BytePairVocabulary) -> Column:
-    """The text of packed token ids; special tokens are written out."""
+def _decoder(vocabulary: BytePairVocabulary) -> Callable[[bytes | None], str]:
     token_bytes = [vocabulary.tokens.get(i, b"") for i in range(vocabulary.span)]
 
     def text_of(row: bytes | None) -> str:
         return b"".join(map(token_bytes.__getitem__, np.frombuffer(row or b"", "<u4").tolist())).decode(errors="replace")
 
+    return text_of
+
+
+def decode(ids: Column, vocabulary: BytePairVocabulary) -> Column:
+    """The text of packed token ids; special tokens are written out."""
+    text_of = _decoder(vocabulary)
+
     @F.arrow_udf("string")
     def decode_batch(packed: pa.Array) -> pa.Array:
         return in_pieces(lambda piece: map(text_of, piece), packed, pa.string(), GROUP_CHARS)
 
     return decode_batch(ids)
+
+
+def round_trip(text: Column, vocabulary: BytePairVocabulary) -> Column:
+    """``ids`` as :func:`encode` gives them, and ``text`` as :func:`decode` makes it of these.
+
+    A task needs one Python worker for both, and so about half the memory of two calls.
+    """
+    merges, text_of = hash((vocabulary.keys.tobytes(), vocabulary.ranks.tobytes())), _decoder(vocabulary)
+
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        known = _worker_words(merges)
+        ids = in_pieces(lambda piece: encode_texts(piece, vocabulary, known), texts, pa.binary(), GROUP_CHARS)
+        back = in_pieces(lambda piece: map(text_of, piece), ids, pa.string(), GROUP_CHARS)
+        return pa.StructArray.from_arrays([ids, back], ["ids", "text"])
+
+    return encode_and_decode.asNondeterministic()(text)

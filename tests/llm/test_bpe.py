@@ -59,6 +59,15 @@ def test_texts_are_encoded_once(spark):
     assert sum(line.count("encode_batch(") for line in evaluated) == 1
 
 
+def test_round_trip_needs_one_worker(spark):
+    rows = spark.createDataFrame([(text,) for text in [None, *TEXTS]], "text string")
+    both = rows.select("text", bpe.round_trip("text", VOCABULARY).alias("coded")).select("text", "coded.*")
+    both = both.toDF("given", "ids", "back")
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    for row in both.collect():
+        assert row.back == (row.given or "") and np.frombuffer(row.ids, "<u4").tolist() == ids(row.given or "")
+
+
 def test_rows_become_python_objects_some_at_a_time():
     rows, sizes = ["a" * 40, None, "é" * 30, "", "b" * 500, "c"] * 3, []
 
