@@ -15,7 +15,7 @@ from pricebook.operators.consolidate import latest_price
 from pricebook.operators.ingest import ingest
 from pricebook.plans.folder_loads import load_drop_folder, price_file_report
 from pricebook.sources.drop_folder import read_drop_folder
-from pricebook.sources.workbooks import PIECE_ROWS, workbook_bytes, workbook_pieces
+from pricebook.sources.workbooks import PIECE_ROWS, single_sheet_books, workbook_bytes, workbook_pieces
 
 HEADER = "sucursal_id,producto_id,precio\n"
 BOOK = workbook_bytes([("semana_20200518", ["sucursal_id", "producto_id", "precio"], [("9-1-688", 8, 2.5)] * 3), ("Resumen", ["x"], [])])
@@ -108,3 +108,14 @@ def test_workbook_damaged_behind_many_rows_adds_none(spark):
         file.write(changed.getvalue())
     read = read_drop_folder(spark, root, "in/")
     assert read.rows.count() == 0 and [row.readable for row in read.files.collect()] == [False]
+
+
+def test_sheets_of_a_workbook_can_be_read_apart():
+    header = ["sucursal_id", "producto_id", "precio"]
+    book = workbook_bytes([("a_20200106", header, [("9-1-688", 1, 2.5)] * 2), ("b_20200113", header, [(None, None, None), ("x & y", 3, None)])])
+    singles = list(single_sheet_books(book))
+    apart = [row for at, single in singles for piece in workbook_pieces("p", single, only=at) for row in piece.itertuples(index=False, name=None)]
+    assert [at for at, _ in singles] == [0, 1] and len(apart) == 4
+    assert repr(apart) == repr([row for piece in workbook_pieces("p", book) for row in piece.itertuples(index=False, name=None)])
+    with zipfile.ZipFile(io.BytesIO(singles[1][1])) as second:
+        assert [name for name in second.namelist() if "sheets/" in name] == ["xl/worksheets/sheet2.xml"]
