@@ -6,16 +6,21 @@ import datetime as dt
 import io
 import json
 import os
+import random
 import tempfile
+import tracemalloc
 import zipfile
 
+import pandas as pd
 import pytest
 
 from pricebook.operators.consolidate import latest_price
 from pricebook.operators.ingest import ingest
 from pricebook.plans.folder_loads import load_drop_folder, price_file_report
 from pricebook.sources.drop_folder import read_drop_folder
-from pricebook.sources.workbooks import PIECE_ROWS, single_sheet_books, workbook_bytes, workbook_pieces
+from pricebook.sources.workbooks import (
+    PIECE_ROWS, in_pieces, joined_pieces, single_sheet_books, single_sheet_files, workbook_bytes, workbook_pieces,
+)
 
 HEADER = "sucursal_id,producto_id,precio\n"
 BOOK = workbook_bytes([("semana_20200518", ["sucursal_id", "producto_id", "precio"], [("9-1-688", 8, 2.5)] * 3), ("Resumen", ["x"], [])])
@@ -119,3 +124,24 @@ def test_sheets_of_a_workbook_can_be_read_apart():
     assert repr(apart) == repr([row for piece in workbook_pieces("p", book) for row in piece.itertuples(index=False, name=None)])
     with zipfile.ZipFile(io.BytesIO(singles[1][1])) as second:
         assert [name for name in second.namelist() if "sheets/" in name] == ["xl/worksheets/sheet2.xml"]
+
+
+def test_files_are_cut_and_joined_without_loss(spark):
+    files = {"a": bytes(range(256)) * 3, "b": b"", "c": b"x" * 100, "d": b"y" * 101}
+    pieces = in_pieces(spark.createDataFrame(list(files.items()), "path string, content binary").coalesce(1), 100).toPandas()
+    assert pieces["content"].map(len).max() == 100 and len(pieces) == 8 + 1 + 1 + 2
+    assert {path: file.seek(0) or file.read() for (path,), file in joined_pieces(iter([pieces[:5], pieces[5:]]), ["path"])} == files
+
+
+def test_parting_a_workbook_needs_less_memory_than_its_bytes():
+    # Random digits, which hardly shrink.
+    texts = ((random.randbytes(4000).hex(), 1, 1) for _ in range(4000))
+    book = workbook_bytes([("a_20200106", ["sucursal_id", "producto_id", "precio"], texts)])
+    batches = (pd.DataFrame({"path": ["p"], "content": [book[at:at + 100_000]]}) for at in range(0, len(book), 100_000))
+    tracemalloc.start()
+    try:
+        singles = [at for _, file in joined_pieces(batches, ["path"]) for at, _ in single_sheet_files(file)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert singles == [0] and peak < len(book) / 2
